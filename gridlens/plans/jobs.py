@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.operators import quality, reads
+from gridlens.operators import baseline, quality, reads
+from gridlens.session import staging_dir
+from gridlens.sources.staged import stage
 from gridlens.sources.tables import SourceTables
 
 
@@ -53,3 +55,82 @@ def event_read_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_meter_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One history reading per (meter, local start) from the overlapping exports."""
     return reads.build_meter_history(_src(spark, data_dir).meter_history)
+
+
+# --- Baseline and event performance ---------------------------------------
+
+
+def _baseline_run(spark: SparkSession, data_dir: str) -> baseline.BaselineRun:
+    src = _src(spark, data_dir)
+    return baseline.BaselineRun(
+        reads.clean_interval_reads(src.interval_reads), reads.build_meter_history(src.meter_history)
+    )
+
+
+def event_window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed event and morning windows per meter-event."""
+    return _baseline_run(spark, data_dir).bounds
+
+
+def baseline_lookback_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten qualifying history days per meter-event."""
+    return _baseline_run(spark, data_dir).lookback
+
+
+def shoulder_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fallback slot baseline for meter-events without qualifying history."""
+    return _baseline_run(spark, data_dir).shoulder
+
+
+def top_baseline_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest-load lookback days per meter-event."""
+    return _baseline_run(spark, data_dir).top_days
+
+
+def slot_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline beside actual kWh per meter-event and slot."""
+    return _baseline_run(spark, data_dir).slots
+
+
+def morning_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Morning adjustment factor per meter-event."""
+    return _baseline_run(spark, data_dir).factors
+
+
+def interval_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-slot adjusted baseline, actual and reduction."""
+    return _baseline_run(spark, data_dir).reductions
+
+
+def baseline_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline quality score per meter-event."""
+    return _baseline_run(spark, data_dir).quality
+
+
+def meter_event_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter-event kW reduced, response flag, totals and quality."""
+    return _baseline_run(spark, data_dir).performance
+
+
+def event_performance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-event participation, performance and delivered MW."""
+    return _baseline_run(spark, data_dir).rollup(_src(spark, data_dir).dr_events)
+
+
+def compute_cbl_performance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flagship: stage clean reads and merged history, compute baselines, write the performance table.
+
+    Intermediate tables are written under ``out_dir`` (default: a folder for
+    this input under the session's checkpoint root); the performance table is
+    written partitioned by event and returned as read back.
+    """
+    out = out_dir or staging_dir(spark, data_dir, "cbl")
+    src = _src(spark, data_dir)
+    clean = stage(reads.clean_interval_reads(src.interval_reads), f"{out}/interval_reads", ["event_id"])
+    history = stage(reads.build_meter_history(src.meter_history), f"{out}/meter_history")
+    run = baseline.BaselineRun(clean, history)
+    run.use_candidates(stage(run.candidates, f"{out}/lookback_candidates"))
+    performance = stage(run.performance, f"{out}/meter_event_performance")
+    rollup = baseline.event_performance_rollup(performance, src.dr_events)
+    table = baseline.cbl_performance(performance, rollup)
+    return stage(table, f"{out}/cbl_performance", ["event_id"])
