@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.operators import baseline, quality, reads
+from gridlens.operators import baseline, crm, devices, grid, linking, portal, quality, reads, usage
 from gridlens.session import staging_dir
 from gridlens.sources.staged import stage
 from gridlens.sources.tables import SourceTables
@@ -134,3 +134,136 @@ def compute_cbl_performance(spark: SparkSession, data_dir: str, out_dir: str | N
     rollup = baseline.event_performance_rollup(performance, src.dr_events)
     table = baseline.cbl_performance(performance, rollup)
     return stage(table, f"{out}/cbl_performance", ["event_id"])
+
+
+# --- Source cleaning -------------------------------------------------------
+
+
+def clean_portal_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged portal table from the raw sign-ups."""
+    return portal.clean_portal_signups(_src(spark, data_dir).portal_signups)
+
+
+def clean_crm_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM customers with shared emails flagged and accounts repaired."""
+    return crm.clean_crm_customers(_src(spark, data_dir).crm_customers)
+
+
+def clean_crm_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM enrollments with typed capacity and UTC enrollment date."""
+    return crm.clean_crm_enrollments(_src(spark, data_dir).crm_enrollments)
+
+
+def flatten_device_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per thermostat runtime day."""
+    return devices.flatten_device_telemetry(_src(spark, data_dir).thermostat_devices)
+
+
+def device_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-device last seen, empty-history flag and mean runtime."""
+    return devices.summarize_devices(devices.flatten_device_telemetry(_src(spark, data_dir).thermostat_devices))
+
+
+# --- Grid demand -----------------------------------------------------------
+
+
+def grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, first and last day and markets of the grid-demand table."""
+    return grid.grid_coverage(_src(spark, data_dir).grid_demand)
+
+
+def peak_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid days flagged against the market's summer 90th percentile."""
+    return grid.peak_demand_flags(_src(spark, data_dir).grid_demand)
+
+
+def _event_context(src: SourceTables) -> DataFrame:
+    return grid.event_grid_context(src.dr_events, grid.peak_demand_flags(src.grid_demand))
+
+
+def event_grid_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dispatch event with its market's demand and peak flag that day."""
+    return _event_context(_src(spark, data_dir))
+
+
+def market_dispatch_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean event-day demand per market."""
+    return grid.market_dispatch_demand(_event_context(_src(spark, data_dir)))
+
+
+def peak_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events on a peak day (all-days threshold) out of all events."""
+    src = _src(spark, data_dir)
+    return grid.peak_event_count(src.dr_events, src.grid_demand)
+
+
+# --- Usage, linking and settlement ----------------------------------------
+
+
+def _usage(src: SourceTables) -> DataFrame:
+    return usage.account_event_usage(reads.clean_interval_reads(src.interval_reads))
+
+
+def account_event_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pre-event against in-event load per account and event."""
+    return _usage(_src(spark, data_dir))
+
+
+def account_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events, mean kW reduced and energy totals per account."""
+    return usage.account_usage_rollup(_usage(_src(spark, data_dir)))
+
+
+def match_usage_to_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account-event usage paired with matching raw CRM customers."""
+    src = _src(spark, data_dir)
+    return usage.match_usage_to_customers(_usage(src), src.crm_customers)
+
+
+def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue at program rates per usage row, customer and enrollment."""
+    src = _src(spark, data_dir)
+    return usage.settlement_reconciliation(
+        _usage(src), src.crm_customers, src.crm_enrollments, src.programs, src.dr_events
+    )
+
+
+def account_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup keys of each CRM customer's account."""
+    return linking.account_match_keys(_src(spark, data_dir).crm_customers)
+
+
+def link_portal_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account match of each cleaned portal sign-up."""
+    src = _src(spark, data_dir)
+    return linking.link_portal_accounts(portal.clean_portal_signups(src.portal_signups), src.crm_customers)
+
+
+def latest_crm_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most recent CRM enrollment per customer with its program."""
+    src = _src(spark, data_dir)
+    return linking.latest_crm_enrollment(crm.clean_crm_enrollments(src.crm_enrollments), src.programs)
+
+
+def _master(src: SourceTables) -> DataFrame:
+    context = _event_context(src)
+    return linking.build_master(
+        portal.clean_portal_signups(src.portal_signups),
+        src.crm_customers,
+        linking.latest_crm_enrollment(crm.clean_crm_enrollments(src.crm_enrollments), src.programs),
+        devices.summarize_devices(devices.flatten_device_telemetry(src.thermostat_devices)),
+        _usage(src),
+        context,
+        grid.market_dispatch_demand(context),
+    )
+
+
+def link_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table: every cleaned sign-up with its customer, program, device, usage and grid links."""
+    return _master(_src(spark, data_dir))
+
+
+def link_entities_event_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master expanded to one row per matched customer and event with reads."""
+    src = _src(spark, data_dir)
+    return linking.expand_event_grain(_master(src), reads.clean_interval_reads(src.interval_reads))
