@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.operators import baseline, crm, devices, grid, linking, portal, quality, reads, usage
+from gridlens.operators import baseline, crm, dashboard, devices, grid, linking, portal, quality, reads, reports, usage
 from gridlens.session import staging_dir
 from gridlens.sources.staged import stage
 from gridlens.sources.tables import SourceTables
@@ -267,3 +267,134 @@ def link_entities_event_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master expanded to one row per matched customer and event with reads."""
     src = _src(spark, data_dir)
     return linking.expand_event_grain(_master(src), reads.clean_interval_reads(src.interval_reads))
+
+
+# --- Reports ---------------------------------------------------------------
+
+
+def event_eligible_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with an active enrollment dated on or before an event of its program."""
+    src = _src(spark, data_dir)
+    return reports.event_eligible_customers(src.crm_customers, src.crm_enrollments, src.dr_events)
+
+
+def crm_enrollment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-stage CRM funnel with share of the largest stage."""
+    src = _src(spark, data_dir)
+    return reports.crm_enrollment_funnel(src.crm_customers, src.crm_enrollments, src.dr_events)
+
+
+def partner_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly portal sign-ups per partner, zone and market with week-over-week change."""
+    return reports.partner_weekly_growth(portal.clean_portal_signups(_src(spark, data_dir).portal_signups))
+
+
+def event_response_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event delivered/called % beside enrolled and now-active customers."""
+    src = _src(spark, data_dir)
+    return reports.event_response_report(src.dr_events, src.programs, src.crm_enrollments)
+
+
+# --- Dashboard tables ------------------------------------------------------
+
+
+def _portal(src: SourceTables) -> DataFrame:
+    return portal.clean_portal_signups(src.portal_signups)
+
+
+def filter_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sign-ups under the dashboard's default filter."""
+    return dashboard.filter_enrollments(_portal(_src(spark, data_dir)))
+
+
+def enrollment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline portal counts as of the latest sign-up."""
+    return dashboard.enrollment_kpis(_portal(_src(spark, data_dir)))
+
+
+def portal_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-stage portal funnel with stage-to-stage conversion."""
+    src = _src(spark, data_dir)
+    return dashboard.portal_funnel(_portal(src), _baseline_run(spark, data_dir).performance)
+
+
+def funnel_largest_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weakest funnel conversion and the authorization rate."""
+    return dashboard.funnel_largest_drop(portal_funnel(spark, data_dir))
+
+
+def partner_market_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices and active devices per partner and market."""
+    return dashboard.partner_market_breakdown(_portal(_src(spark, data_dir)))
+
+
+def partner_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-up rows per partner and zone."""
+    return dashboard.partner_zone_counts(_portal(_src(spark, data_dir)))
+
+
+def weekly_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sign-ups per partner over the last six months."""
+    return dashboard.weekly_enrollment(_portal(_src(spark, data_dir)))
+
+
+def device_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One roster row per portal device."""
+    src = _src(spark, data_dir)
+    return dashboard.device_roster(
+        _portal(src), devices.flatten_device_telemetry(src.thermostat_devices), src.partners
+    )
+
+
+def partner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-partner devices, age, online share and revenue share."""
+    return dashboard.partner_scorecard(device_roster(spark, data_dir))
+
+
+def partner_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declining or stable per partner from its last two observed weeks."""
+    return dashboard.partner_trend(weekly_enrollment(spark, data_dir))
+
+
+def event_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event operator-reported performance band beside measured rates."""
+    src = _src(spark, data_dir)
+    return dashboard.event_scorecard(src.dr_events, _baseline_run(spark, data_dir).rollup(src.dr_events))
+
+
+def event_mw_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Called and delivered MW per event in long form."""
+    return dashboard.event_mw_long(_src(spark, data_dir).dr_events)
+
+
+def zone_read_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Utility zones ranked by share of estimated reads."""
+    src = _src(spark, data_dir)
+    return dashboard.zone_read_quality(reads.clean_interval_reads(src.interval_reads), _portal(src))
+
+
+def event_incentives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter-event dashboard incentive with partner segment."""
+    src = _src(spark, data_dir)
+    return dashboard.event_incentives(_baseline_run(spark, data_dir).performance, src.programs, _portal(src))
+
+
+def settlement_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard settlement per partner segment."""
+    return dashboard.settlement_by_segment(event_incentives(spark, data_dir))
+
+
+def settlement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total dashboard settlement and negative meter-events."""
+    incentives = event_incentives(spark, data_dir)
+    return dashboard.settlement_totals(dashboard.settlement_by_segment(incentives), incentives)
+
+
+def baseline_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline against actual kW per meter-event with a common axis maximum."""
+    return dashboard.baseline_vs_actual(_baseline_run(spark, data_dir).performance)
+
+
+def negative_reduction_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty meter-events furthest above their baseline."""
+    return dashboard.negative_reduction_cases(_baseline_run(spark, data_dir).performance)
