@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.operators import baseline, crm, dashboard, devices, grid, linking, portal, quality, reads, reports, usage
+from gridlens.operators import audit, baseline, crm, dashboard, devices, grid, linking, portal, quality, reads, reports, usage
 from gridlens.session import staging_dir
 from gridlens.sources.staged import stage
 from gridlens.sources.tables import SourceTables
@@ -398,3 +398,40 @@ def baseline_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 def negative_reduction_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty meter-events furthest above their baseline."""
     return dashboard.negative_reduction_cases(_baseline_run(spark, data_dir).performance)
+
+
+# --- Audits ----------------------------------------------------------------
+
+
+def link_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, matches and rate of each linking step."""
+    return audit.link_match_rates(_master(_src(spark, data_dir)))
+
+
+def link_loss_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master rows lacking a customer, device or reads, and rows per funnel stage."""
+    return audit.link_loss_summary(_master(_src(spark, data_dir)))
+
+
+def check_table_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of keys, foreign keys, NOT NULL columns, allowed values and output checks."""
+    src = _src(spark, data_dir)
+    clean_reads = reads.clean_interval_reads(src.interval_reads)
+    master = _master(src)
+    return audit.check_table_contracts(
+        src.crm_customers,
+        src.crm_enrollments,
+        src.programs,
+        src.partners,
+        src.dr_events,
+        _portal(src),
+        clean_reads,
+        event_master=linking.expand_event_grain(master, clean_reads),
+        master=master,
+        performance=_baseline_run(spark, data_dir).performance,
+    )
+
+
+def approx_event_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based distinct accounts and meters per event."""
+    return audit.approx_event_participation(_src(spark, data_dir).interval_reads)
