@@ -120,7 +120,11 @@ def clean_interval_reads(reads: DataFrame, zone=DEFAULT_READ_ZONE) -> DataFrame:
     counts of its (account, event, file) group on every row and both starts
     parsed to timestamps.
     """
-    deduped = dedup_interval_reads(reads)
+    return finish_clean_reads(dedup_interval_reads(reads), zone)
+
+
+def finish_clean_reads(deduped: DataFrame, zone=DEFAULT_READ_ZONE) -> DataFrame:
+    """The cleaning steps after deduplication: error flag, UTC backfill, group counts, parsed starts."""
     counts = interval_completeness(deduped)
     flagged = backfill_utc(flag_negative_reads(deduped), zone)
     joined = _join_on_group(flagged, counts, ["utility_account_id", "event_id", "source_file"])
