@@ -423,25 +423,37 @@ class BaselineRun:
     """All intermediate tables of one baseline computation, built lazily and shared.
 
     ``clean_reads`` is the staged event-day read table and ``history`` the
-    merged meter history. Each property is a DataFrame; callers that reuse
-    several of them in one action should stage ``candidates`` first.
+    merged meter history. Each property is a DataFrame. Later steps reuse
+    earlier ones several times (the window bounds feed five steps, the slot
+    table three), so a plan built purely lazily repeats those subtrees many
+    times over. ``materialize(name, df)`` is applied to each shared step once
+    it is built; pass one that writes the table (or checkpoints it) so each
+    step is computed once and later plans start from its files.
     """
 
-    def __init__(self, clean_reads: DataFrame, history: DataFrame, window_days: int = LOOKBACK_WINDOW_DAYS):
+    SHARED_STEPS = ("bounds", "candidates", "lookback", "slots", "factors", "quality")
+
+    def __init__(
+        self,
+        clean_reads: DataFrame,
+        history: DataFrame,
+        window_days: int = LOOKBACK_WINDOW_DAYS,
+        materialize=None,
+    ):
         self.clean_reads = clean_reads
         self.history = history
         self.window_days = window_days
+        self.materialize = materialize
         self._cache: dict[str, DataFrame] = {}
 
     def _memo(self, name, build):
         if name not in self._cache:
-            self._cache[name] = build()
+            df = build()
+            if self.materialize is not None and name in self.SHARED_STEPS:
+                df = self.materialize(name, df)
+            self._cache[name] = df
         return self._cache[name]
 
-    def use_candidates(self, candidates: DataFrame) -> None:
-        """Substitute a staged copy of the candidate readings."""
-        self._cache["candidates"] = candidates
-
     @property
     def bounds(self) -> DataFrame:
         return self._memo("bounds", lambda: event_window_bounds(self.clean_reads))

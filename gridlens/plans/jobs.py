@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import audit, baseline, crm, dashboard, devices, grid, linking, portal, quality, reads, reports, usage
 from gridlens.session import staging_dir
-from gridlens.sources.staged import stage
+from gridlens.sources.staged import checkpointed, stage, stage_into
 from gridlens.sources.tables import SourceTables
 
 
@@ -61,10 +61,10 @@ def build_meter_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baseline_run(spark: SparkSession, data_dir: str) -> baseline.BaselineRun:
+    """Baseline steps over the raw tables; shared steps are checkpointed so each runs once."""
     src = _src(spark, data_dir)
-    return baseline.BaselineRun(
-        reads.clean_interval_reads(src.interval_reads), reads.build_meter_history(src.meter_history)
-    )
+    clean = checkpointed("clean_reads", reads.clean_interval_reads(src.interval_reads))
+    return baseline.BaselineRun(clean, reads.build_meter_history(src.meter_history), materialize=checkpointed)
 
 
 def event_window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +128,7 @@ def compute_cbl_performance(spark: SparkSession, data_dir: str, out_dir: str | N
     src = _src(spark, data_dir)
     clean = stage(reads.clean_interval_reads(src.interval_reads), f"{out}/interval_reads", ["event_id"])
     history = stage(reads.build_meter_history(src.meter_history), f"{out}/meter_history")
-    run = baseline.BaselineRun(clean, history)
-    run.use_candidates(stage(run.candidates, f"{out}/lookback_candidates"))
+    run = baseline.BaselineRun(clean, history, materialize=stage_into(out))
     performance = stage(run.performance, f"{out}/meter_event_performance")
     rollup = baseline.event_performance_rollup(performance, src.dr_events)
     table = baseline.cbl_performance(performance, rollup)

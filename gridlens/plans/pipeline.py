@@ -28,7 +28,7 @@ from gridlens.operators import (
     usage,
 )
 from gridlens.session import staging_dir
-from gridlens.sources.staged import stage, write_staged_table
+from gridlens.sources.staged import stage, stage_into, write_staged_table
 from gridlens.sources.tables import SourceTables
 
 # Staged tables of the cleaning stage, by the source they come from.
@@ -148,8 +148,7 @@ def baseline_stage(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Merge meter history, compute baselines and write the performance table."""
     t = staged_tables(spark, out, data_dir)
     history = stage(reads.build_meter_history(SourceTables(spark, data_dir).meter_history), f"{out}/meter_history")
-    run = baseline.BaselineRun(t["reads"], history)
-    run.use_candidates(stage(run.candidates, f"{out}/lookback_candidates"))
+    run = baseline.BaselineRun(t["reads"], history, materialize=stage_into(out))
     performance = stage(run.performance, f"{out}/meter_event_performance")
     rollup = baseline.event_performance_rollup(performance, t["dr_events"])
     return stage(baseline.cbl_performance(performance, rollup), f"{out}/cbl_performance", ["event_id"])
@@ -159,7 +158,7 @@ REFRESH_STAGES = [
     ("ingest_grid_demand", ["grid_demand", "grid_demand_csv", "grid_payloads_rejected"]),
     ("stage_clean_sources", list(CLEAN_TABLES) + UNCHANGED_TABLES),
     ("link_entities", ["master", "master_events"]),
-    ("compute_cbl_performance", ["meter_history", "lookback_candidates", "meter_event_performance", "cbl_performance"]),
+    ("compute_cbl_performance", ["meter_history", "candidates", "meter_event_performance", "cbl_performance"]),
 ]
 
 
@@ -216,8 +215,7 @@ def dashboard_refresh(
     out = out_dir or staging_dir(spark, data_dir, "dashboard")
     src = SourceTables(spark, data_dir)
     clean_reads = reads.clean_interval_reads(src.interval_reads)
-    run = baseline.BaselineRun(clean_reads, reads.build_meter_history(src.meter_history))
-    run.use_candidates(stage(run.candidates, f"{out}/lookback_candidates"))
+    run = baseline.BaselineRun(clean_reads, reads.build_meter_history(src.meter_history), materialize=stage_into(out))
     cbl_all = stage(run.performance, f"{out}/meter_event_performance")
     portal_rows = dashboard.filter_enrollments(
         portal.clean_portal_signups(src.portal_signups), markets, zones, partners, start, end
@@ -288,8 +286,7 @@ def settlement_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         usage.settlement_reconciliation(event_usage, src.crm_customers, src.crm_enrollments, src.programs, src.dr_events),
         f"{out}/settlement_reconciliation",
     )
-    run = baseline.BaselineRun(clean_reads, reads.build_meter_history(src.meter_history))
-    run.use_candidates(stage(run.candidates, f"{out}/lookback_candidates"))
+    run = baseline.BaselineRun(clean_reads, reads.build_meter_history(src.meter_history), materialize=stage_into(out))
     performance = stage(run.performance, f"{out}/meter_event_performance")
     incentives = stage(
         dashboard.event_incentives(performance, src.programs, portal.clean_portal_signups(src.portal_signups)),

@@ -50,3 +50,17 @@ def load_staged_tables(spark: SparkSession, staged_dir: str, names, register_vie
         if register_views:
             df.createOrReplaceTempView(name)
     return tables, sorted(missing)
+
+
+def stage_into(folder: str, partition_by=None):
+    """A ``materialize(name, df)`` callback that stages each table as ``<folder>/<name>``."""
+
+    def materialize(name: str, df: DataFrame) -> DataFrame:
+        return stage(df, f"{folder}/{name}", (partition_by or {}).get(name))
+
+    return materialize
+
+
+def checkpointed(name: str, df: DataFrame) -> DataFrame:
+    """A ``materialize(name, df)`` callback that checkpoints into the session's checkpoint folder."""
+    return df.checkpoint(eager=True)
