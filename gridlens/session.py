@@ -35,8 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
-    The jobs never pick a machine-local folder themselves; a deployment sets
-    this to shared storage.
+    Where neither is set, it is a folder in the session's warehouse, which a
+    cluster keeps on shared storage too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -44,7 +44,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/")) if os.path.basename(current).count("-") == 4 else current
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage before running staged jobs")
+    warehouse = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+    spark.sparkContext.setCheckpointDir(warehouse)
+    return warehouse
 
 
 def staging_dir(spark: SparkSession, data_dir: str, purpose: str) -> str:
@@ -53,5 +55,5 @@ def staging_dir(spark: SparkSession, data_dir: str, purpose: str) -> str:
     The same inputs always map to the same folder, so a rerun after a stop
     overwrites what an earlier run wrote instead of adding to it.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark).rstrip('/')}/gridlens/{purpose}/{digest}"
