@@ -62,7 +62,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def mix_sources(documents: DataFrame, seed: int = 7) -> DataFrame:
-    """Every document with ``size``, ``source_size``, ``target`` and ``copies`` (0 to 2) in the mix.
+    """Every document with ``size``, ``source_size``, ``target`` and ``copies`` (0 to 2) in the mix;
+    ``text_key`` tells texts under one id apart.
 
     Within a source, documents are wanted by :data:`PREFERENCES`. Random numbers
     come from ``seed`` and the document's id, so reruns agree. A NULL source is
@@ -75,7 +76,8 @@ def mix_sources(documents: DataFrame, seed: int = 7) -> DataFrame:
     preference = F.lit(PREFERENCES[0][1])
     for least, value in PREFERENCES[1:]:
         preference = F.when(F.col("size") >= least, value).otherwise(preference)
-    sizes = staged(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), folder, "sizes")
+    text_key = F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
+    sizes = staged(documents.select("doc_id", text_key, "source", word_count(F.col("text")).alias("size")), folder, "sizes")
     targets = staged(source_targets(sizes), folder, "targets")
     rows = sizes.withColumnRenamed("source", "own").join(targets, F.col("own").eqNullSafe(F.col("source"))).drop("own")
     rows = rows.withColumn("preference", preference)
@@ -108,7 +110,7 @@ def mix_sources(documents: DataFrame, seed: int = 7) -> DataFrame:
     last = drawn.where((F.col("left") > 0) & (F.col("left") < F.col("words")))
     reached = F.sum("size").over(own.orderBy("order", "doc_id").rowsBetween(W.unboundedPreceding, 0))
     last = last.withColumn("extra", (reached - F.col("size") / 2 <= F.col("left")).cast("long"))
-    return whole.unionByName(last).select("doc_id", "source", "size", "source_size", "target", (F.col("certain") + F.col("extra")).alias("copies"))
+    return whole.unionByName(last).select("doc_id", "text_key", "source", "size", "source_size", "target", (F.col("certain") + F.col("extra")).alias("copies"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from gridlens.llm.common import calibrated, fit_calibration, fold, labelled_sample, read, run_folder, staged
 
@@ -120,22 +122,26 @@ def learn_lexicons(training: DataFrame) -> dict[str, dict[str, float]]:
     return found
 
 
-def with_features(texts: DataFrame, lexicons: dict[str, dict[str, float]], by: str | None = None) -> DataFrame:
-    """Feature arrays of ``texts``; ``by`` names a column with the half whose texts a row's lexicon must not have seen."""
-    keep = [c for c in ("doc_id", "label", "fold") if c in texts.columns]
+def with_features(texts: DataFrame, lexicons: dict[str, dict[str, float]], keep: list[str], by: str | None = None) -> DataFrame:
+    """The columns ``keep`` of ``texts`` and their ``features``.
 
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ``by`` names a column with the half of the training texts that a row is in;
+    its features then come from the lexicon of the other half.
+    """
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         traits = {k: WordTraits(lexicon) for k, lexicon in lexicons.items()}
         for batch in batches:
-            names = ["all"] * len(batch) if by is None else [str(1 - h) for h in batch[by]]
-            yield batch[keep].assign(features=[features(t or "", traits[k]) for t, k in zip(batch["text"], names)])
+            names = ["all"] * len(batch) if by is None else [str(1 - h) for h in batch.column(by).to_pylist()]
+            built = [features(t or "", traits[k]) for t, k in zip(batch.column("text").to_pylist(), names)]
+            columns = [batch.column(c) for c in keep] + [pa.array(built, pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, [*keep, "features"])
 
-    types = {"doc_id": "long", "label": "double", "fold": "long"}
-    return texts.mapInPandas(build, ", ".join(f"{c} {types[c]}" for c in keep) + (", " if keep else "") + "features array<double>")
+    return texts.mapInArrow(build, StructType([*(texts.schema[c] for c in keep), StructField("features", ArrayType(DoubleType()))]))
 
 
-def toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """``doc_id`` and ``score`` of every document: from 0 to 1, higher for toxic texts.
+def toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, carry: list[str] | None = None) -> DataFrame:
+    """Every row of ``documents`` (or its columns ``carry``) as the struct ``document``, with its ``score``: from 0 to 1, higher for toxic texts.
 
     At most ``max_rows`` labelled rows outside fold 0 are learned from; one fold
     calibrates, the rest grow the trees. NULL texts count as empty and are
@@ -145,12 +151,12 @@ def toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
     folder = run_folder(documents.sparkSession, "toxicity")
     training = labelled_sample(documents, labels, "toxic", max_rows, folder)
     training = training.withColumn("half", F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)).cast("int"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = documents.select(F.struct(*(carry or documents.columns)).alias("document"), "text")
     classes = [r["label"] for r in training.where(F.col("fold") != CALIBRATION_FOLD).select("label").distinct().collect()]
     if len(classes) < 2:
-        return texts.select("doc_id", F.lit(max(classes, default=0.0)).alias("score"))
+        return texts.select("document", F.lit(max(classes, default=0.0)).alias("score"))
     lexicons = learn_lexicons(training)
-    known = staged(with_features(training, lexicons, by="half"), folder, "features").withColumn("features", array_to_vector("features"))
+    known = staged(with_features(training, lexicons, ["label", "fold"], by="half"), folder, "features").withColumn("features", array_to_vector("features"))
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=7).fit(known.where(F.col("fold") != CALIBRATION_FOLD))
 
     def raw(rows: DataFrame) -> DataFrame:
@@ -158,13 +164,14 @@ def toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
         return scored.drop("features", "rawPrediction", "probability", "prediction")
 
     model = fit_calibration(raw(known.where(F.col("fold") == CALIBRATION_FOLD)))
-    scored = raw(with_features(texts, {"all": lexicons["all"]}).withColumn("features", array_to_vector("features")))
+    scored = raw(with_features(texts, {"all": lexicons["all"]}, ["document"]).withColumn("features", array_to_vector("features")))
     return calibrated(scored, model)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity scores of every document of a folder; ``predicted`` is 1 from a score of 0.5."""
-    scored = toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    documents = read(spark, data_dir, "documents")
+    scored = toxicity(documents, read(spark, data_dir, "labels"), carry=["doc_id"]).withColumn("doc_id", F.col("document.doc_id"))
     return scored.select(
         "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
