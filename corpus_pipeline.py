@@ -19,6 +19,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _matched(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Join by id and text. ``others`` grows with the documents, so it is never broadcast."""
+    others = others.hint("merge")
     same = rows["doc_id"].eqNullSafe(others["doc_id"]) & (rows["text_key"] == others["text_key"])
     return rows.join(others, same, how)
 
@@ -36,10 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     rows = found.groupBy("component_key", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("times")).join(first, "component_key")
     chosen = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
     rows = staged(rows.select("doc_id", "text_key", "times", chosen.alias("chosen")).where("NOT chosen OR times > 1"), folder, "surplus")
+    surplus = rows.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "chosen")
     keyed = _keyed(docs)
-    single = _matched(keyed, rows, "left_anti").select("document.*")
-    repeated = _matched(keyed, rows.where("chosen"), "left_semi").dropDuplicates(["doc_id", "text_key"]).select("document.*")
-    return single.union(repeated)
+    same = keyed["doc_id"].eqNullSafe(surplus["id"]) & (keyed["text_key"] == surplus["key"])
+    joined = keyed.join(surplus.hint("merge"), same, "left")
+    repeated = joined.where("chosen").dropDuplicates(["doc_id", "text_key"])
+    return joined.where("chosen IS NULL").select("document.*").union(repeated.select("document.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
