@@ -86,12 +86,12 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = hits.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("item", "span", "at", "item_at")).alias("hits"))
     hits = staged(hits, folder, "hits")
 
-    # One row per document, with the words around each hit.
+    # One row per document, with the words around each hit. Hits grow with the documents, so they are never broadcast.
     around = lambda words: F.struct(F.size(words).cast("long").alias("n_words"), F.transform("hits", lambda h: F.struct(
         h.alias("hit"), F.greatest(F.lit(0), h["at"] - SPAN).alias("from"), F.slice(words, F.greatest(F.lit(0), h["at"] - SPAN) + 1, 3 * SPAN).alias("context"),
     )).alias("hits"))
     same = F.col("t.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.col("t.text_key") == F.col("h.text_key"))
-    read_again = texts.alias("t").join(hits.alias("h"), same, "left").select("t.doc_id", "t.text_key", let(words_of(F.col("text")), around).alias("r"))
+    read_again = texts.alias("t").join(hits.hint("merge").alias("h"), same, "left").select("t.doc_id", "t.text_key", let(words_of(F.col("text")), around).alias("r"))
     read_again = staged(read_again.select("doc_id", "text_key", "r.*"), folder, "read")
 
     near = read_again.distinct().select("doc_id", "text_key", F.explode("hits").alias("h")).select("doc_id", "text_key", "h.hit.*", "h.from", "h.context")
