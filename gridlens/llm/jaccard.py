@@ -34,6 +34,12 @@ FREQUENT_SHARE = 1 / 4000
 MOST_FREQUENT = 1_000_000
 # Shingles counted together before the frequent ones are reported.
 _COUNTED = 4_000_000
+# Sets are first compared by how many shingles they have in each of so many bins, which bounds what they share.
+SKETCH_BINS = 256
+# Before that, by one bit for each of so many bins: whether the number of shingles in it is odd.
+PARITY_BITS = 512
+# Texts to read again are marked in a table of fixed size, by a hash of their id; others with the same mark do no harm.
+MARKS = 1 << 23
 _WORDS_KEPT = 1_000_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], dtype=np.uint64)
 
@@ -102,7 +108,7 @@ def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
         def report() -> pd.DataFrame:
             found, n = np.unique(np.concatenate(sets), return_counts=True)
-            often = n >= max(4, FREQUENT_SHARE * len(sets))
+            often = n >= max(2, FREQUENT_SHARE * len(sets))
             return pd.DataFrame({"token": found[often], "n": n[often]})
 
         for batch in batches:
@@ -140,34 +146,50 @@ def index_documents(texts: DataFrame) -> DataFrame:
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "text_key": batch["text_key"], "n": [len(s) for s in sets], "node": [_set_key(s) for s in sets],
                 "keys": [index_keys(s, frequent, rank) for s in sets],
+                "sketch": [np.bincount(s & (SKETCH_BINS - 1), minlength=SKETCH_BINS).astype(np.int32) for s in sets],
+                "parity": [np.packbits(np.bincount((s >> 8) & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1).view(np.int64) for s in sets],
             })
 
-    return texts.mapInPandas(index, "doc_id long, text_key long, n long, node long, keys array<long>")
+    return texts.mapInPandas(index, "doc_id long, text_key long, n long, node long, keys array<long>, sketch array<int>, parity array<long>")
 
 
 def _similar_size(a: str, b: str):
     return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
 
 
-def verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, folder: str, name: str) -> DataFrame:
-    """Those of the distinct pairs ``(a, b)`` of nodes whose shingle sets are similar."""
-    pairs = staged(pairs, folder, f"{name}-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "doc_id")
-    wanted = staged(wanted, folder, f"{name}-wanted")
+def _similar(shared, sizes):
+    return 100 * shared >= SIMILAR_PERCENT * (sizes - shared)
+
+
+def sets_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node`` and shingle ``tokens`` of the wanted ``doc_id``, and of a few others, without moving any text."""
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("mark")
+    marks = np.zeros(MARKS, dtype=bool)
+    marks[wanted.select(mark).distinct().toPandas()["mark"].to_numpy(dtype=np.int64)] = True
+    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        hashes, marked = WordHashes(), np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            sets = [shingles(t, hashes) for t in batch["text"]]
+            sets = [shingles(t, hashes) for t in batch["text"][marked[batch["mark"].to_numpy(dtype=np.int64)]]]
             yield pd.DataFrame({"node": [_set_key(s) for s in sets], "tokens": sets})
 
-    found = texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("text").mapInPandas(build, "node long, tokens array<long>")
-    sets = staged(found.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), folder, f"{name}-sets")
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a")
-    both = both.join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y")), "b")
-    shared = F.size(F.array_intersect("x", "y"))
-    counted = both.select("a", "b", shared.alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
-    return staged(counted.where(100 * F.col("shared") >= SIMILAR_PERCENT * (F.col("sizes") - F.col("shared"))).select("a", "b"), folder, f"{name}-links")
+    return texts.select("text", mark).mapInPandas(build, "node long, tokens array<long>")
+
+
+def verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, folder: str, name: str) -> DataFrame:
+    """Those of the distinct pairs ``(a, b)`` of nodes whose shingle sets are similar."""
+    bounds = pairs.join(nodes.select(F.col("node").alias("a"), F.col("sketch").alias("x"), F.col("doc_id").alias("id_a")), "a")
+    bounds = bounds.join(nodes.select(F.col("node").alias("b"), F.col("sketch").alias("y"), F.col("doc_id").alias("id_b")), "b")
+    most = F.reduce(F.zip_with("x", "y", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+    sizes = F.reduce(F.concat("x", "y"), F.lit(0), lambda total, n: total + n)
+    likely = staged(bounds.where(_similar(most, sizes)).select("a", "b", "id_a", "id_b"), folder, f"{name}-pairs")
+    sets = sets_of(texts, likely.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")))
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = staged(sets.join(wanted, "node", "left_semi"), folder, f"{name}-sets")
+    both = likely.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    counted = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
+    return staged(counted.where(_similar(F.col("shared"), F.col("sizes"))).select("a", "b").distinct(), folder, f"{name}-links")
 
 
 def _joined_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -205,6 +227,13 @@ def components(links: DataFrame, folder: str, name: str) -> DataFrame:
     return labels
 
 
+def still_apart(rows: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+    """``(key, node, n, label)`` of the keys whose nodes aren't all in one component."""
+    grouped = rows.join(labels, "node", "left").select("key", "node", "n", F.coalesce("label", "node").alias("label"))
+    mixed = grouped.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most").select("key")
+    return staged(grouped.join(mixed, "key", "left_semi").select("key", "node", "n", "label"), folder, "apart")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links between similar texts.
 
@@ -220,7 +249,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     folder = run_folder(documents.sparkSession, "near-duplicates")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     index = staged(index_documents(texts), folder, "index")
-    nodes = staged(index.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), folder, "nodes")
+    nodes = staged(index.where("n > 0").groupBy("node").agg(F.min(F.struct("doc_id", "sketch", "parity")).alias("first")).select("node", "first.*"), folder, "nodes")
 
     rows = index.select("node", "n", F.explode("keys").alias("key"))
     under = W.partitionBy("key").orderBy("n", "node")
@@ -229,15 +258,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     pairs = chained.where(F.col("before") != F.col("node")).where(_similar_size("n", "n_before"))
     pairs = pairs.select(F.least("node", "before").alias("a"), F.greatest("node", "before").alias("b")).distinct()
     links = verified(pairs, texts, nodes, folder, "chain")
-    tested = documents.sparkSession.read.parquet(f"{folder}/chain-pairs")
     labels = components(links, folder, "chain")
 
-    grouped = chained.select("key", "node", "n").distinct().join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = grouped.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most").select("key")
-    apart = staged(grouped.join(mixed, "key", "left_semi"), folder, "apart")
-    x, y = apart.toDF("key", "a", "n_a", "label_a"), apart.toDF("key", "b", "n_b", "label_b")
-    rest = x.join(y, "key").where("a < b AND label_a <> label_b").where(_similar_size("n_a", "n_b")).select("a", "b").distinct()
-    more = verified(rest.join(tested, ["a", "b"], "left_anti"), texts, nodes, folder, "rest")
+    apart = still_apart(chained.select("key", "node", "n").distinct(), labels, folder)
+    apart = apart.join(nodes.select("node", "parity").hint("merge"), "node").select("key", "node", "n", "label", "parity")
+    x, y = apart.toDF("key", "a", "n_a", "label_a", "parity_a"), apart.toDF("key", "b", "n_b", "label_b", "parity_b")
+    # Each bit that differs takes a shingle that only one text has, and similar texts have few of those.
+    different = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    few = (100 + SIMILAR_PERCENT) * different <= (100 - SIMILAR_PERCENT) * (F.col("n_a") + F.col("n_b"))
+    near = (x["key"] == y["key"]) & (F.col("a") < F.col("b")) & (F.col("label_a") != F.col("label_b")) & _similar_size("n_a", "n_b") & few
+    more = verified(x.join(y, near).select("a", "b").distinct(), texts, nodes, folder, "rest")
     if not more.isEmpty():
         labels = components(links.union(more), folder, "all")
 
