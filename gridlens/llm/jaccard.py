@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 # A shingle is frequent if it is in this share of some batch's documents; at most so many are kept apart.
 FREQUENT_SHARE = 1 / 4000
-MOST_FREQUENT = 1_000_000
+MOST_FREQUENT = 250_000
 # Shingles counted together before the frequent ones are reported.
 _COUNTED = 4_000_000
 # Sets are first compared by how many shingles they have in each of so many bins, which bounds what they share.
