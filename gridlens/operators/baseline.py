@@ -273,7 +273,7 @@ def morning_adjustment(slots: DataFrame, cap: float = ADJUSTMENT_CAP) -> DataFra
     both = (F.col("window") == "morning") & F.col("cbl_kwh").isNotNull() & F.col("actual_kwh").isNotNull()
     sums = slots.groupBy(*ME).agg(
         exact_sum(F.when(both, F.col("actual_kwh"))).alias("a"),
-        exact_sum(F.when(both, F.col("cbl_kwh"))).alias("b"),
+        exact_sum(F.when(both, F.col("cbl_kwh")), 15).alias("b"),
     )
     raw = F.when(F.col("b") > 0, F.col("a") / F.col("b")).otherwise(F.lit(1.0))
     factor = F.least(F.greatest(raw, F.lit(1.0 - cap)), F.lit(1.0 + cap))

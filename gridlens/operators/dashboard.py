@@ -78,8 +78,10 @@ def filter_enrollments(
             out = out.where(F.col("utility_zone").isin(zone_list))
     if partners:
         out = out.where(F.col("partner_name").isin(list(partners)))
-    if start is not None and end is not None:
-        out = out.where(F.col("enrollment_date").between(F.lit(start), F.lit(end)))
+    if start is not None:
+        out = out.where(F.col("enrollment_date") >= F.lit(start))
+    if end is not None:
+        out = out.where(F.col("enrollment_date") <= F.lit(end))
     return out.select(*portal.columns)
 
 
@@ -247,7 +249,8 @@ def device_roster(
     """One row per portal device serial with telemetry, online flag, age and partner revenue share.
 
     The serial's earliest sign-up row (NULL date last) gives partner and date.
-    Connectivity is the latest non-NULL value by runtime day. Partners match
+    Connectivity is the latest non-NULL value by runtime day, then by when the
+    device was last seen, then by the text. Partners match
     by exact name.
     """
     ref = as_of_frame(portal, as_of)
@@ -255,7 +258,7 @@ def device_roster(
     first = portal.groupBy("device_serial").agg(
         F.min_by(F.struct("partner_name", "enrollment_date"), order).alias("_row")
     ).select("device_serial", "_row.partner_name", "_row.enrollment_date")
-    status_order = F.struct(F.col("runtime_date").isNull().alias("_undated"), F.col("runtime_date"))
+    status_order = F.struct("runtime_date", "last_seen_timestamp", "connectivity_status")
     meta = devices.groupBy("device_id").agg(
         F.max("last_seen_timestamp").alias("last_seen"),
         F.avg("runtime_minutes").alias("runtime_30day_avg"),

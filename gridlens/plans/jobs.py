@@ -216,7 +216,8 @@ def account_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_usage_to_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account-event usage paired with matching raw CRM customers."""
     src = _src(spark, data_dir)
-    return usage.match_usage_to_customers(_usage(src), src.crm_customers)
+    matched = usage.match_usage_to_customers(_usage(src), src.crm_customers)
+    return matched.select("utility_account_id", "event_id", "customer_id", "full_name", "utility_name")
 
 
 def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

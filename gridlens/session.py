@@ -49,11 +49,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return warehouse
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the names, sizes and modification times of all files below a folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def staging_dir(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    """A stable folder under the checkpoint root for the staged tables of one input folder.
+    """A folder under the checkpoint root for the staged tables of one state of an input folder.
 
-    The same inputs always map to the same folder, so a rerun after a stop
-    overwrites what an earlier run wrote instead of adding to it.
+    While the input stays the same, so does the folder: a rerun after a stop
+    finds what was finished. Changed input gets a new folder, where every stage
+    runs again.
     """
-    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    digest = hashlib.sha1(f"{data_dir.rstrip('/')} {input_fingerprint(spark, data_dir)}".encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark).rstrip('/')}/gridlens/{purpose}/{digest}"
