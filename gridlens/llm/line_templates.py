@@ -22,12 +22,16 @@ MIN_TOKENS = 5
 # A line belongs to its leaf's template if it has this share of its tokens.
 AGREEMENT = 0.7
 TOKENS = r"[\x20\x09\x0B-\x0D]+"
+# Few lines have such white space, so the rest needn't be rewritten.
+UNEVEN = r"[\x09\x0B-\x0D]|\x20\x20"
 
 
 def parsed_lines(documents: DataFrame) -> DataFrame:
     """``(doc_id, text_key, line, masked, own, leaf)`` of every line with enough tokens; ``line`` counts from 0."""
     lines = documents.select("doc_id", "text_key", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
-    lines = lines.withColumn("masked", F.regexp_replace(F.trim(F.regexp_replace("content", TOKENS, " ")), r"[^ ]*[0-9][^ ]*", FIELD))
+    spaced = F.when(F.col("content").rlike(UNEVEN), F.regexp_replace("content", TOKENS, " ")).otherwise(F.col("content"))
+    lines = lines.withColumn("plain", F.trim(spaced))
+    lines = lines.withColumn("masked", F.when(F.col("plain").rlike("[0-9]"), F.regexp_replace("plain", r"[^ 0-9]*[0-9][^ ]*", FIELD)).otherwise(F.col("plain")))
     lines = lines.withColumn("n", F.regexp_count("masked", F.lit(" ")) + 1).where(F.col("n") >= MIN_TOKENS)
     leaf = F.xxhash64("n", F.substring_index("masked", " ", LEADING_TOKENS))
     return lines.select("doc_id", "text_key", "line", "masked", F.xxhash64("masked").alias("own"), leaf.alias("leaf"))
