@@ -133,6 +133,12 @@ def _set_key(tokens: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(tokens.tobytes()) - 2**63
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray | None:
+    """How many shingles fall in each bin; None for texts so long that a bin overflows, where it would bound nothing."""
+    counts = np.bincount(tokens & (SKETCH_BINS - 1), minlength=SKETCH_BINS)
+    return counts.astype(np.int8) if counts.max() <= 127 else None
+
+
 def index_documents(texts: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, ``n`` (shingles), ``node`` (a hash of the whole set) and index ``keys`` of every document."""
     context = texts.sparkSession.sparkContext
@@ -146,11 +152,11 @@ def index_documents(texts: DataFrame) -> DataFrame:
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "text_key": batch["text_key"], "n": [len(s) for s in sets], "node": [_set_key(s) for s in sets],
                 "keys": [index_keys(s, frequent, rank) for s in sets],
-                "sketch": [np.bincount(s & (SKETCH_BINS - 1), minlength=SKETCH_BINS).astype(np.int32) for s in sets],
+                "sketch": [sketch(s) for s in sets],
                 "parity": [np.packbits(np.bincount((s >> 8) & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1).view(np.int64) for s in sets],
             })
 
-    return texts.mapInPandas(index, "doc_id long, text_key long, n long, node long, keys array<long>, sketch array<int>, parity array<long>")
+    return texts.mapInPandas(index, "doc_id long, text_key long, n long, node long, keys array<long>, sketch array<tinyint>, parity array<long>")
 
 
 def _similar_size(a: str, b: str):
@@ -183,7 +189,7 @@ def verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, folder: str,
     bounds = bounds.join(nodes.select(F.col("node").alias("b"), F.col("sketch").alias("y"), F.col("doc_id").alias("id_b")), "b")
     most = F.reduce(F.zip_with("x", "y", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
     sizes = F.reduce(F.concat("x", "y"), F.lit(0), lambda total, n: total + n)
-    likely = staged(bounds.where(_similar(most, sizes)).select("a", "b", "id_a", "id_b"), folder, f"{name}-pairs")
+    likely = staged(bounds.where(F.coalesce(_similar(most, sizes), F.lit(True))).select("a", "b", "id_a", "id_b"), folder, f"{name}-pairs")
     sets = sets_of(texts, likely.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")))
     wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = staged(sets.join(wanted, "node", "left_semi"), folder, f"{name}-sets")
@@ -253,14 +259,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     rows = index.select("node", "n", F.explode("keys").alias("key"))
     under = W.partitionBy("key").orderBy("n", "node")
-    chained = rows.withColumns({"before": F.lag("node").over(under), "n_before": F.lag("n").over(under), "after": F.lead("node").over(under)})
-    chained = staged(chained.where("before <> node OR after <> node"), folder, "chained")
-    pairs = chained.where(F.col("before") != F.col("node")).where(_similar_size("n", "n_before"))
-    pairs = pairs.select(F.least("node", "before").alias("a"), F.greatest("node", "before").alias("b")).distinct()
+    chained = rows.withColumns({"head": F.first("node").over(under), "after": F.lead("node").over(under), "n_after": F.lead("n").over(under)})
+    # The last row of each node under a key, if the key has other nodes too.
+    chained = staged(chained.where("after <> node OR (after IS NULL AND head <> node)").drop("head"), folder, "chained")
+    pairs = chained.where("after IS NOT NULL").where(_similar_size("n", "n_after"))
+    pairs = pairs.select(F.least("node", "after").alias("a"), F.greatest("node", "after").alias("b")).distinct()
     links = verified(pairs, texts, nodes, folder, "chain")
     labels = components(links, folder, "chain")
 
-    apart = still_apart(chained.select("key", "node", "n").distinct(), labels, folder)
+    apart = still_apart(chained.select("key", "node", "n"), labels, folder)
     apart = apart.join(nodes.select("node", "parity").hint("merge"), "node").select("key", "node", "n", "label", "parity")
     x, y = apart.toDF("key", "a", "n_a", "label_a", "parity_a"), apart.toDF("key", "b", "n_b", "label_b", "parity_b")
     # Each bit that differs takes a shingle that only one text has, and similar texts have few of those.
