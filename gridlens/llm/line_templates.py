@@ -10,7 +10,7 @@ first of them and is dropped from the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm.common import read, run_folder, staged
@@ -26,13 +26,18 @@ TOKENS = r"[\x20\x09\x0B-\x0D]+"
 UNEVEN = r"[\x09\x0B-\x0D]|\x20\x20"
 
 
+def masked_line(content: Column) -> Column:
+    """A line with single spaces between its tokens and ``FIELD`` for tokens with digits."""
+    even = F.trim(F.when(content.rlike(UNEVEN), F.regexp_replace(content, TOKENS, " ")).otherwise(content))
+    return F.when(content.rlike("[0-9]"), F.regexp_replace(even, r"[^ 0-9]*+[0-9][^ ]*+", FIELD)).otherwise(even)
+
+
 def parsed_lines(documents: DataFrame) -> DataFrame:
     """``(doc_id, text_key, line, masked, own, leaf)`` of every line with enough tokens; ``line`` counts from 0."""
-    lines = documents.select("doc_id", "text_key", F.posexplode(F.split("text", "\n", -1)).alias("line", "content"))
-    spaced = F.when(F.col("content").rlike(UNEVEN), F.regexp_replace("content", TOKENS, " ")).otherwise(F.col("content"))
-    lines = lines.withColumn("plain", F.trim(spaced))
-    lines = lines.withColumn("masked", F.when(F.col("plain").rlike("[0-9]"), F.regexp_replace("plain", r"[^ 0-9]*[0-9][^ ]*", FIELD)).otherwise(F.col("plain")))
-    lines = lines.withColumn("n", F.regexp_count("masked", F.lit(" ")) + 1).where(F.col("n") >= MIN_TOKENS)
+    # Lines are masked before they become rows, as expressions on rows would be computed again for each use.
+    masked = F.transform(F.split("text", "\n", -1), masked_line)
+    lines = documents.select("doc_id", "text_key", F.posexplode(masked).alias("line", "masked"))
+    lines = lines.withColumn("n", F.length("masked") - F.length(F.replace("masked", F.lit(" "), F.lit(""))) + 1).where(F.col("n") >= MIN_TOKENS)
     leaf = F.xxhash64("n", F.substring_index("masked", " ", LEADING_TOKENS))
     return lines.select("doc_id", "text_key", "line", "masked", F.xxhash64("masked").alias("own"), leaf.alias("leaf"))
 
@@ -62,7 +67,7 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """
     folder = run_folder(documents.sparkSession, "line-templates")
     texts = documents.select("doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
-    lines = parsed_lines(texts.where("doc_id IS NOT NULL"))
+    lines = staged(parsed_lines(texts.where("doc_id IS NOT NULL")), folder, "lines")
     members = staged(leaf_members(lines, folder).withColumnRenamed("leaf", "general"), folder, "members")
     found = lines.select("doc_id", "text_key", "line", "own").join(members, "own", "left")
     found = staged(found.select("doc_id", "text_key", "line", F.coalesce("general", "own").alias("template")), folder, "templates")
