@@ -24,6 +24,8 @@ AGREEMENT = 0.7
 TOKENS = r"[\x20\x09\x0B-\x0D]+"
 # Few lines have such white space, so the rest needn't be rewritten.
 UNEVEN = r"[\x09\x0B-\x0D]|\x20\x20"
+# Leaves of interest are marked in a bitmap of 4 MB, whatever the input; others with the same mark do no harm.
+MARKS = 1 << 25
 
 
 def masked_line(content: Column) -> Column:
@@ -42,13 +44,23 @@ def parsed_lines(documents: DataFrame) -> DataFrame:
     return lines.select("doc_id", "text_key", "line", "masked", F.xxhash64("masked").alias("own"), leaf.alias("leaf"))
 
 
+def possibly_in(lines: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The lines of the given leaves and of a few others, found without moving any line."""
+    mark = F.pmod("leaf", F.lit(MARKS)) + 1
+    bitmaps = leaves.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bitmap"))
+    at = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, at.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return lines.withColumn("bucket", F.bitmap_bucket_number(mark)).join(F.broadcast(bitmaps), "bucket").where(marked).drop("bucket", "bitmap")
+
+
 def leaf_members(lines: DataFrame, folder: str) -> DataFrame:
     """``own`` and ``leaf`` of the distinct masked lines that belong to their leaf's template."""
     kinds = lines.groupBy("leaf", "own").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("lines"))
     kinds = staged(kinds, folder, "kinds")
     shared = kinds.groupBy("leaf").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count(F.lit(1)).alias("kinds"))
     shared = staged(shared.where("kinds > 1 AND first <> last").select("leaf"), folder, "shared-leaves")
-    texts = lines.join(shared, "leaf", "left_semi").groupBy("leaf", "own").agg(F.min("masked").alias("masked"))
+    texts = possibly_in(lines.select("leaf", "own", "masked"), shared).join(shared, "leaf", "left_semi").groupBy("leaf", "own").agg(F.min("masked").alias("masked"))
     tokens = staged(texts.select("leaf", "own", F.posexplode(F.split("masked", " ")).alias("place", "token")), folder, "tokens")
     usual = tokens.groupBy("leaf", "place", "token").agg(F.count(F.lit(1)).alias("n"))
     usual = usual.groupBy("leaf", "place").agg(F.max(F.struct("n", "token")).alias("usual")).where("usual.n > 1")
@@ -74,7 +86,8 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     recurring = found.groupBy("template").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first <> last")
     dropped = found.join(recurring, "template").where(F.col("doc_id") != F.col("first"))
     dropped = staged(dropped.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("dropped")), folder, "dropped")
-    joined = texts.join(dropped, ["doc_id", "text_key"], "left").withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>")))
+    # What is dropped grows with the documents, so it is never broadcast.
+    joined = texts.join(dropped.hint("merge"), ["doc_id", "text_key"], "left").withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>")))
     kept = F.filter(F.split("text", "\n", -1), lambda content, line: ~F.array_contains("dropped", line))
     n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.regexp_count("text", F.lit("\n")) + 1)
     return joined.select(
