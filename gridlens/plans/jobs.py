@@ -228,6 +228,28 @@ def settlement_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _settled(src: SourceTables) -> DataFrame:
+    return usage.settled_rows(_usage(src), src.crm_customers, src.crm_enrollments, src.programs, src.dr_events)
+
+
+def account_event_grain_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settlement per program and event for the invoice, beside amounts that count each account once."""
+    return usage.event_settlement(_settled(_src(spark, data_dir)))
+
+
+def partner_payout_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly settled revenue and contractual share per CRM partner."""
+    src = _src(spark, data_dir)
+    return usage.partner_payouts(_settled(src), src.partners)
+
+
+def resettle_corrected_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and events whose reduction late corrections change, with the change in revenue."""
+    src = _src(spark, data_dir)
+    versions = checkpointed("reading_versions", usage.reading_versions(src.interval_reads))
+    return usage.corrected_settlement(versions, src.dr_events, src.programs)
+
+
 def account_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup keys of each CRM customer's account."""
     return linking.account_match_keys(_src(spark, data_dir).crm_customers)
