@@ -16,6 +16,7 @@ from gridlens.functions import (
     parse_flag,
     safe_ratio,
 )
+from gridlens.operators.reads import dedup_interval_reads
 
 # Relative standard deviation of the distinct-count sketch, and the size below
 # which a distinct count is recomputed exactly.
@@ -172,7 +173,9 @@ def read_quality_counters(raw: DataFrame, clean: DataFrame) -> DataFrame:
         .crossJoin(gaps)
         .withColumn("duplicates_removed", F.col("rows_in") - F.col("rows_out"))
     )
-    merged = merged.withColumn("utc_filled", F.greatest(F.lit(0), F.col("utc_missing") - F.col("utc_still_missing")))
+    # Filled rows are counted among those kept, as removed duplicates lacked their UTC start too.
+    kept = dedup_interval_reads(raw).agg(F.count_if(is_blank("interval_start_utc")).alias("utc_missing_kept"))
+    merged = merged.crossJoin(kept).withColumn("utc_filled", F.col("utc_missing_kept") - F.col("utc_still_missing"))
     sections = {
         "rows_in": "rows",
         "rows_out": "rows",
