@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -34,8 +34,8 @@ FREQUENT_SHARE = 1 / 4000
 MOST_FREQUENT = 250_000
 # Shingles counted together before the frequent ones are reported.
 _COUNTED = 4_000_000
-# Sets are first compared by how many shingles they have in each of so many bins, which bounds what they share.
-SKETCH_BINS = 256
+# Sets are first compared by how many shingles they have in each bin, which bounds what they share. Larger sets have more bins.
+LEAST_BINS = 64
 # Before that, by one bit for each of so many bins: whether the number of shingles in it is odd.
 PARITY_BITS = 512
 # Texts to read again are marked in a table of fixed size, by a hash of their id; others with the same mark do no harm.
@@ -134,8 +134,9 @@ def _set_key(tokens: np.ndarray) -> int:
 
 
 def sketch(tokens: np.ndarray) -> np.ndarray | None:
-    """How many shingles fall in each bin; None for texts so long that a bin overflows, where it would bound nothing."""
-    counts = np.bincount(tokens & (SKETCH_BINS - 1), minlength=SKETCH_BINS)
+    """How many shingles fall in each bin, one to two on average in large sets; None if a bin overflows, where it would bound nothing."""
+    bins = max(LEAST_BINS, (1 << len(tokens).bit_length()) // 2)
+    counts = np.bincount(tokens & (bins - 1), minlength=bins)
     return counts.astype(np.int8) if counts.max() <= 127 else None
 
 
@@ -159,6 +160,12 @@ def index_documents(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(index, "doc_id long, text_key long, n long, node long, keys array<long>, sketch array<tinyint>, parity array<long>")
 
 
+def _folded(sketch: str, bins: Column) -> Column:
+    """The sketch with ``bins`` bins, of which it has as many or twice as many."""
+    halves = F.zip_with(F.slice(sketch, 1, bins), F.slice(sketch, bins + 1, bins), lambda x, y: x.cast("int") + y)
+    return F.when(F.size(sketch) > bins, halves).otherwise(F.col(sketch).cast("array<int>"))
+
+
 def _similar_size(a: str, b: str):
     return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
 
@@ -178,16 +185,18 @@ def sets_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         hashes, marked = WordHashes(), np.unpackbits(shared.value).astype(bool)
         for batch in batches:
             sets = [shingles(t, hashes) for t in batch["text"][marked[batch["mark"].to_numpy(dtype=np.int64)]]]
-            yield pd.DataFrame({"node": [_set_key(s) for s in sets], "tokens": sets})
+            if sets:  # Arrow takes an empty column for one of numbers
+                yield pd.DataFrame({"node": [_set_key(s) for s in sets], "tokens": sets})
 
     return texts.select("text", mark).mapInPandas(build, "node long, tokens array<long>")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, folder: str, name: str) -> DataFrame:
-    """Those of the distinct pairs ``(a, b)`` of nodes whose shingle sets are similar."""
+    """Those of the distinct pairs ``(a, b)`` of nodes, of similar sizes, whose shingle sets are similar."""
     bounds = pairs.join(nodes.select(F.col("node").alias("a"), F.col("sketch").alias("x"), F.col("doc_id").alias("id_a")), "a")
     bounds = bounds.join(nodes.select(F.col("node").alias("b"), F.col("sketch").alias("y"), F.col("doc_id").alias("id_b")), "b")
-    most = F.reduce(F.zip_with("x", "y", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
+    bins = F.least(F.size("x"), F.size("y"))
+    most = F.reduce(F.zip_with(_folded("x", bins), _folded("y", bins), lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
     sizes = F.reduce(F.concat("x", "y"), F.lit(0), lambda total, n: total + n)
     likely = staged(bounds.where(F.coalesce(_similar(most, sizes), F.lit(True))).select("a", "b", "id_a", "id_b"), folder, f"{name}-pairs")
     sets = sets_of(texts, likely.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")))
