@@ -366,12 +366,14 @@ def zone_read_quality(clean_reads: DataFrame, portal: DataFrame, n: int = 8) ->
     reads of accounts without a portal row are dropped.
     """
     zones = first_portal_row_per_account(portal, ["utility_zone", "iso_market"])
-    joined = clean_reads.join(zones, "utility_account_id", "inner")
-    agg = joined.groupBy("utility_zone", "iso_market").agg(
-        F.count("usage_kwh").cast("long").alias("total"),
-        F.count_if(F.col("data_quality_flag") == "A").cast("long").alias("actual_reads"),
-        F.count_if(F.col("data_quality_flag") == "E").cast("long").alias("estimated_reads"),
+    # Counted per account first, so that an account with many reads is one row in the join.
+    per_account = clean_reads.groupBy("utility_account_id").agg(
+        F.count("usage_kwh").alias("total"),
+        F.count_if(F.col("data_quality_flag") == "A").alias("actual_reads"),
+        F.count_if(F.col("data_quality_flag") == "E").alias("estimated_reads"),
     )
+    counts = [F.sum(c).alias(c) for c in ("total", "actual_reads", "estimated_reads")]
+    agg = per_account.join(zones, "utility_account_id").groupBy("utility_zone", "iso_market").agg(*counts)
     scored = agg.withColumn("pct_estimated", pct("estimated_reads", "total")).withColumn(
         "quality_score", F.lit(100.0) - F.col("pct_estimated")
     )

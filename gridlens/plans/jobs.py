@@ -286,9 +286,10 @@ def link_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_entities_event_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master expanded to one row per matched customer and event with reads."""
+    """The master expanded to one row per matched customer and event with reads, written and read back."""
     src = _src(spark, data_dir)
-    return linking.expand_event_grain(_master(src), reads.clean_interval_reads(src.interval_reads))
+    expanded = linking.expand_event_grain(_master(src), reads.clean_interval_reads(src.interval_reads))
+    return stage(expanded, f"{staging_dir(spark, data_dir, 'link')}/master_events")
 
 
 # --- Reports ---------------------------------------------------------------

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from gridlens.operators import linking, usage
+from gridlens.plans import jobs
 from gridlens.sources.schemas import CRM_CUSTOMERS
 
 CUSTOMERS = [
@@ -61,3 +64,17 @@ def test_usage_matches_without_leading_zeros(spark):
     )
     m = usage.match_usage_to_customers(u, _customers(spark)).collect()
     assert [(r.utility_account_id, r.customer_id) for r in m] == [("01234567890", "C3")]
+
+
+def test_event_grain_keeps_the_latest_sign_up(spark, sf_small):
+    schema = ", ".join(f"{c} {'date' if c == 'enrollment_date' else 'string'}" for c in linking.MASTER_COLUMNS)
+    day = dt.date(2024, 3, 1)
+    sign_ups = [("c1", "s9", day), ("c1", "s1", None), ("c2", "s2", day), ("c2", "s3", day), (None, "s4", day)]
+    rows = [{"customer_id": c, "device_serial": s, "enrollment_date": d, "link_account_id": c or "c1"} for c, s, d in sign_ups]
+    master = spark.createDataFrame([tuple(r.get(c) for c in linking.MASTER_COLUMNS) for r in rows], schema)
+    reads = spark.createDataFrame([("c1", 7), ("c1", 7), ("c1", 8), ("c2", 7), ("c3", 7)], "utility_account_id string, event_id long")
+    found = linking.expand_event_grain(master, reads)
+    got = {(r.customer_id, r.event_id): (r.interval_rows, r.device_serial) for r in found.collect()}
+    assert got == {("c1", 7): (2, "s1"), ("c1", 8): (1, "s1"), ("c2", 7): (1, "s3")}
+    whole = jobs.link_entities_event_grain(spark, sf_small)
+    assert 0 < whole.count() == whole.select("customer_id", "event_id").distinct().count()
