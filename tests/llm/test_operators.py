@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +154,26 @@ def test_language_model_counts_and_scores(documents, rows, empty):
     assert pitman_yor.score_texts(empty).count() == 0
 
 
+def test_language_model_knows_which_word_follows(spark):
+    words = [f"w{i}" for i in range(12)]
+    ids = [r.id for r in spark.range(60).where(pitman_yor.fold(F.col("id")) != pitman_yor.HELD_OUT_FOLD).collect()]
+    held = next(r.id for r in spark.range(60, 99).where(pitman_yor.fold(F.col("id")) == pitman_yor.HELD_OUT_FOLD).collect())
+    texts = [(i, " ".join(words)) for i in ids] + [(held, " ".join(words)), (held, " ".join(reversed(words)))]
+    scores = sorted(r.score for r in pitman_yor.score_texts(spark.createDataFrame(texts, "doc_id long, text string")).collect() if r.held_out)
+    assert scores[0] < scores[1] - 10
+
+
+def test_pairs_given_several_times_are_seated_together():
+    draw = np.random.default_rng(1)
+    context, word, n = draw.integers(0, 5, 4000), draw.integers(0, 300, 4000), draw.integers(0, 3, 4000)
+    frequent = pitman_yor.Frequent(np.arange(300), np.bincount(word, n, minlength=300).astype(np.int64), int(n.sum()))
+    customers, tables, discount = pitman_yor.seat_pairs(context, word, n, frequent, draw)
+    for pair in {(0, 1), (3, 7)}:
+        same = (context == pair[0]) & (word == pair[1])
+        assert set(customers[same]) <= {n[same].sum()}
+    assert 0.1 <= discount <= 0.95 and (tables <= 1).all() and (tables[customers > 0] > 0).all()
+
+
 @pytest.mark.parametrize("classify", [toxicity.toxicity, compression_quality.compression_quality])
 def test_classifiers_take_odd_rows_and_missing_labels(spark, documents, rows, empty, classify):
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")
