@@ -80,8 +80,8 @@ def may_lack(n: int) -> int:
 def index_keys(tokens: np.ndarray, frequent: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """Index keys of a text's sorted shingles; ``frequent`` is sorted, ``rank`` its order from the least frequent."""
     n, lacks = len(tokens), may_lack(len(tokens))
-    if lacks == 0:
-        return tokens[:0]  # similar texts are equal, and those are found by their whole sets
+    if 100 * n < SIMILAR_PERCENT * (n + 1):
+        return tokens[:0]  # one more shingle is too many, so similar texts are equal, and those are found by their whole sets
     at = np.minimum(np.searchsorted(frequent, tokens), max(0, len(frequent) - 1))
     known = frequent[at] == tokens if len(frequent) else np.zeros(n, dtype=bool)
     rare = tokens[~known]

@@ -75,6 +75,12 @@ def test_long_near_copies_among_few_texts(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
 
 
+def test_short_texts_link_with_one_more_word(spark):
+    texts = {1: "a b c d e f g h", 2: "a b c d e f g h i", 3: "k l m n o p q r", 4: "j k l m n o p q r", 5: "a b c d e f g"}
+    found = jaccard.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5}
+
+
 def test_contamination_matches_brute_force(spark, documents, empty, rows):
     _, shared = _texts()
     items = [(1, shared), (2, shared.upper()), (3, "two"), (4, None), (5, "")]
