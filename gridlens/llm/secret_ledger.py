@@ -88,15 +88,17 @@ def extend_ledger(versions: DataFrame, ledger: DataFrame | None = None, rules: t
     isn't read again. One text stands for all its copies.
     """
     names = [r.name for r in rules]
-    contents = versions.groupBy("address").agg(F.min("path").alias("path"))
+    versions = versions.withColumn("row", F.xxhash64("path"))
+    contents = versions.groupBy("address").agg(F.min("row").alias("row"))
     if ledger is None:
         due = contents.withColumn("known", F.array().cast("array<string>"))
     else:
         known = ledger.select("address", F.explode("rules").alias("rule")).groupBy("address").agg(F.collect_set("rule").alias("known"))
         due = contents.join(known, "address", "left").withColumn("known", F.coalesce("known", F.array().cast("array<string>")))
         due = due.where(F.size(F.array_except(F.lit(names), "known")) > 0)
-    blobs = versions.alias("v").join(due.alias("d"), (F.col("v.address") == F.col("d.address")) & F.col("v.path").eqNullSafe(F.col("d.path")))
-    spans = scan(blobs.select("v.address", "text", "known"), rules).distinct()
+    # Several rows can have the same path and content. They are already together after the join, so texts aren't moved again.
+    blobs = versions.select("address", "row", "text").join(due, ["address", "row"]).dropDuplicates(["address", "row"])
+    spans = scan(blobs.select("address", "text", "known"), rules)
     spans = spans.groupBy("address").agg(F.array_sort(F.collect_list(F.struct("start", "kind_order", "kind", "end"))).alias("spans"))
     scanned = due.select("address", F.array_except(F.lit(names), "known").alias("rules"))
     return scanned.join(spans, "address", "left").withColumn("spans", F.coalesce("spans", F.array().cast(NO_SPANS)))

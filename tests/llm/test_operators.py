@@ -118,6 +118,15 @@ def test_secret_ledger_scans_only_what_it_lacks(documents, rows):
     assert {tuple(r.rules) for r in secret_ledger.extend_ledger(versions, ledger, newer).collect()} == {("hex.2",)}
 
 
+def test_secrets_of_repeated_rows_keep_their_places(spark):
+    # Credentials made up for the test.
+    text = "AKIA" + "Z" * 16 + " and " + "AKIA" + "Y" * 16
+    rows = [(1, text), (1, text), (None, text + " "), (None, text + " ")]
+    versions = spark.createDataFrame(rows, "path long, text string").withColumn("address", secret_ledger.address(F.col("text")))
+    found = secret_ledger.findings(versions, secret_ledger.extend_ledger(versions)).collect()
+    assert [[(s["start"], s["end"]) for s in r.spans] for r in found] == [[(0, 20), (25, 45)]] * 4
+
+
 def test_mixture_meets_targets(documents, empty, rows):
     found = mixture.mix_sources(documents).collect()
     assert len(found) == len(rows) and all(0 <= r.copies <= 2 for r in found)
