@@ -154,6 +154,14 @@ def test_recurring_lines_stay_in_the_first_document(spark, empty):
     assert line_templates.drop_recurring_lines(empty).count() == 0
 
 
+def test_lines_with_the_same_opening_can_have_several_templates(spark):
+    often, seldom = "all rights reserved by {} and its many partners", "all rights reserved under {} law of this state"
+    names = ["one", "two", "three", "four", "five", "six"]
+    texts = [(i, often.format(x)) for i, x in enumerate(names)] + [(i + 10, seldom.format(x)) for i, x in enumerate(["old", "new", "civil"])]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found if r.n_dropped == 0) == [0, 10]
+
+
 def test_repetition_is_measured(documents, rows, empty):
     n, _, _, dup_lines, repeated, _, shares = repetition.measure("a b c d e f\n" * 3)
     assert (n, dup_lines, repeated, shares[0]) == (18, 2, 18, 1.0)
