@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.operators import audit, baseline, crm, dashboard, devices, grid, linking, portal, quality, reads, reports, usage
+from gridlens.operators import (
+    audit, baseline, crm, dashboard, devices, grid, households, linking, portal, quality, reads, reports, usage,
+)
 from gridlens.session import staging_dir
 from gridlens.sources.staged import checkpointed, stage, stage_into
 from gridlens.sources.tables import SourceTables
@@ -148,6 +150,11 @@ def clean_crm_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return crm.clean_crm_customers(_src(spark, data_dir).crm_customers)
 
 
+def customer_households(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM customers grouped by shared emails and utility accounts."""
+    return households.customer_households(_src(spark, data_dir).crm_customers)
+
+
 def clean_crm_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM enrollments with typed capacity and UTC enrollment date."""
     return crm.clean_crm_enrollments(_src(spark, data_dir).crm_enrollments)

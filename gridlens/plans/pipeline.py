@@ -10,6 +10,8 @@ cuts lineage: a lost executor recomputes from staged files, not from raw data.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,9 @@ from gridlens.operators import (
     usage,
 )
 from gridlens.session import staging_dir
+from gridlens.sources import files
 from gridlens.sources.staged import stage, stage_into, write_staged_table
-from gridlens.sources.tables import SourceTables
+from gridlens.sources.tables import SourceTables, table_path
 
 # Staged tables of the cleaning stage, by the source they come from.
 CLEAN_TABLES = {
@@ -92,17 +95,51 @@ def stage_clean_sources(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = out_dir or staging_dir(spark, data_dir, "refresh")
     src = SourceTables(spark, data_dir)
+    raw, staged = _stage_cleaned(src, out)
+    for name in UNCHANGED_TABLES:
+        write_staged_table(getattr(src, name), f"{out}/{name}")
+    return _count_rows(spark, [(name, raw[name], staged[name]) for name in CLEAN_TABLES])
+
+
+def _stage_cleaned(src: SourceTables, out: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Stage the cleaned sources below ``out``; returns the raw and the staged tables by source."""
     raw = {name: getattr(src, table) for name, table in CLEAN_TABLES.items()}
-    staged = {
+    return raw, {
         "portal": stage(portal.clean_portal_signups(raw["portal"]), f"{out}/portal"),
         "crm_customers": stage(crm.clean_crm_customers(raw["crm_customers"]), f"{out}/crm_customers"),
         "crm_enrollments": stage(crm.clean_crm_enrollments(raw["crm_enrollments"]), f"{out}/crm_enrollments"),
         "devices": stage(devices.flatten_device_telemetry(raw["devices"]), f"{out}/devices"),
         "reads": stage(reads.clean_interval_reads(raw["reads"]), f"{out}/reads", ["event_id"]),
     }
-    for name in UNCHANGED_TABLES:
-        write_staged_table(getattr(src, name), f"{out}/{name}")
-    return _count_rows(spark, [(name, raw[name], staged[name]) for name in CLEAN_TABLES])
+
+
+# The id that tells how much of each source a staged table covers.
+COVERAGE_IDS = {
+    "portal": "utility_account_id",
+    "crm_customers": "customer_id",
+    "crm_enrollments": "customer_id",
+    "devices": "device_id",
+    "reads": "utility_account_id",
+    "grid_demand": "iso_market",
+}
+
+
+def stage_landed_exports(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stage a folder of landed CSV and JSON exports; returns rows read, rows staged and distinct ids per source.
+
+    The exports are first copied to ``<out>/raw`` as Parquet tables. That folder
+    is one that every job takes, and the text is parsed only once. Grid demand
+    is staged unchanged. A source without files is an error.
+    """
+    out = out_dir or staging_dir(spark, export_dir, "exports")
+    for name, table in files.scan_exports(spark, export_dir).items():
+        write_staged_table(table, table_path(f"{out}/raw", name))
+    src = SourceTables(spark, f"{out}/raw")
+    raw, staged = _stage_cleaned(src, out)
+    raw["grid_demand"], staged["grid_demand"] = src.grid_demand, stage(src.grid_demand, f"{out}/grid_demand")
+    counted = _count_rows(spark, [(name, raw[name], staged[name]) for name in COVERAGE_IDS])
+    ids = reduce(DataFrame.union, [staged[name].select(F.lit(name).alias("source"), F.col(key).alias("id")) for name, key in COVERAGE_IDS.items()])
+    return counted.join(ids.groupBy("source").agg(F.count_distinct("id").alias("distinct_ids")), "source", "left").fillna(0)
 
 
 def staged_tables(spark: SparkSession, out: str, data_dir: str) -> dict:
@@ -201,6 +238,42 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 # --- Dashboard -----------------------------------------------------------------
 
 
+def dashboard_scope(spark: SparkSession, data_dir: str, filters: dict, out_dir: str | None = None) -> tuple[dict[str, tuple[DataFrame, DataFrame]], str]:
+    """Filter the portal, carry the filter to every other table, and stage what is left.
+
+    Works on the tables that :func:`refresh_all` stages, which it brings up to
+    date first. Each filter has a folder of its own. Returns the full and the
+    filtered table by name, and that folder.
+    """
+    chosen = hashlib.sha1(repr(sorted(filters.items())).encode()).hexdigest()[:12]
+    out = out_dir or staging_dir(spark, data_dir, f"dashboard-{chosen}")
+    refresh_all(spark, data_dir)
+    refreshed = staging_dir(spark, data_dir, "refresh")
+    staged = staged_tables(spark, refreshed, data_dir)
+    full = {
+        "portal": staged["portal"],
+        "cbl": spark.read.parquet(f"{refreshed}/meter_event_performance"),
+        "reads": staged["reads"],
+        "devices": staged["devices"],
+        "events": staged["dr_events"],
+        "grid": SourceTables(spark, data_dir).grid_demand,
+    }
+    portal_rows = stage(dashboard.filter_enrollments(full["portal"], **filters), f"{out}/portal")
+    scoped = dashboard.propagate_filters(portal_rows, {k: v for k, v in full.items() if k != "portal"}, filters.get("markets", ()))
+    kept = {name: stage(scoped[name], f"{out}/{name}") for name in full if name != "portal"}
+    return {name: (full[name], kept.get(name, portal_rows)) for name in full}, out
+
+
+def propagate_filters(spark: SparkSession, data_dir: str, out_dir: str | None = None, **filters) -> DataFrame:
+    """Write the subset of every dashboard table that one portal filter leaves; returns rows before and after per table.
+
+    ``filters`` are those of :func:`gridlens.operators.dashboard.filter_enrollments`.
+    """
+    scope, _ = dashboard_scope(spark, data_dir, filters, out_dir)
+    counted = _count_rows(spark, [(name, *tables) for name, tables in scope.items()])
+    return counted.toDF("table", "rows_before", "rows_kept")
+
+
 def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -212,27 +285,11 @@ def dashboard_refresh(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Apply one filter and write every dashboard table; returns (table, rows) for what was written."""
-    out = out_dir or staging_dir(spark, data_dir, "dashboard")
     src = SourceTables(spark, data_dir)
-    clean_reads = reads.clean_interval_reads(src.interval_reads)
-    run = baseline.BaselineRun(clean_reads, reads.build_meter_history(src.meter_history), materialize=stage_into(out))
-    cbl_all = stage(run.performance, f"{out}/meter_event_performance")
-    portal_rows = dashboard.filter_enrollments(
-        portal.clean_portal_signups(src.portal_signups), markets, zones, partners, start, end
-    )
-    portal_rows = stage(portal_rows, f"{out}/portal")
-    scoped = dashboard.propagate_filters(
-        portal_rows,
-        {
-            "cbl": cbl_all,
-            "reads": clean_reads,
-            "devices": devices.flatten_device_telemetry(src.thermostat_devices),
-            "events": src.dr_events,
-            "grid": src.grid_demand,
-        },
-        markets,
-    )
-    cbl = stage(scoped["cbl"], f"{out}/cbl")
+    filters = {"markets": tuple(markets), "zones": tuple(zones), "partners": tuple(partners), "start": start, "end": end}
+    scope, out = dashboard_scope(spark, data_dir, filters, out_dir)
+    scoped = {name: kept for name, (_, kept) in scope.items()}
+    portal_rows, cbl = scoped["portal"], scoped["cbl"]
     rollup = baseline.event_performance_rollup(cbl, scoped["events"])
     funnel = dashboard.portal_funnel(portal_rows, cbl)
     weekly = dashboard.weekly_enrollment(portal_rows)
