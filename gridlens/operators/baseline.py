@@ -7,10 +7,11 @@ compares with the same hours of those days (capped at +/-20%). Meters without a
 qualifying day fall back to a flat baseline from the event day's pre-event load.
 
 How it runs at scale: every step works on all meter-events at once, never in a
-loop. The history table is joined once, on (account, meter, day), to the
-candidate days of each meter-event, keeping only the event and morning slots;
-that joined set feeds both the day selection and the slot averages. Ranking
-within a meter-event touches at most 45 rows. All grouping keys contain the
+loop. History comes as one row per meter and day with an array of readings. It
+is joined once, on (account, meter, day), to the candidate days of each
+meter-event, keeping only the event and morning slots; that joined set feeds
+both the day selection and the slot averages. Ranking within a meter-event
+touches at most 45 rows. All grouping keys contain the
 meter, so a campus account with hundreds of meters spreads over many tasks.
 Per-event roll-ups aggregate partially before the shuffle, and the tiny
 per-event result is joined back (adaptive execution broadcasts it at run time).
@@ -47,10 +48,14 @@ PENALTY_VARIANCE = 30
 PENALTY_ESTIMATED = 20
 
 
+# Decimal places kept in sums that don't depend on partition order; a double has no more to the right of its point.
+EXACT_PLACES = 15
+
+
 def _exact_mean(c) -> F.Column:
     """Mean computed through a decimal sum, independent of partition order."""
     n = F.count(c)
-    return F.when(n > 0, exact_sum(c) / n)
+    return F.when(n > 0, exact_sum(c, EXACT_PLACES) / n)
 
 
 def event_window_bounds(clean_reads: DataFrame, morning_hours: int = MORNING_HOURS) -> DataFrame:
@@ -84,58 +89,32 @@ def event_window_bounds(clean_reads: DataFrame, morning_hours: int = MORNING_HOU
     )
 
 
-def history_by_slot(history: DataFrame) -> DataFrame:
-    """Merged history with its calendar day and ``HH:mm`` slot."""
-    local = F.col("interval_start_local")
-    return history.select(
-        "utility_account_id",
-        "meter_id",
-        F.to_date(local).alias("read_date"),
-        slot_of(local).alias("slot"),
-        "usage_kwh",
-        "data_quality_flag",
-    )
-
-
 def lookback_candidates(
     bounds: DataFrame, history: DataFrame, window_days: int = LOOKBACK_WINDOW_DAYS
 ) -> DataFrame:
-    """History readings at the event and morning slots of each meter-event's candidate days.
+    """Each meter-event's candidate days with their ``readings`` at its event and morning slots.
 
     Candidate days lie 1 to ``window_days`` days before the event and are not
-    an event day of any meter-event of the same account. The join is an
-    equi-join on (account, meter, day); only rows at one of the meter-event's
-    slots are kept.
+    an event day of any meter-event of the same account. ``history`` has one
+    row per account, meter and day, as :func:`gridlens.operators.reads.daily_history` gives it.
     """
-    account_event_days = bounds.select("utility_account_id", F.col("event_date").alias("day")).distinct()
+    account_event_days = bounds.select("utility_account_id", F.col("event_date").alias("read_date")).distinct()
     days = bounds.select(
         *ME,
         "event_slots",
         "morning_slots",
         F.explode(
             F.sequence(F.date_sub("event_date", window_days), F.date_sub("event_date", 1))
-        ).alias("day"),
-    ).join(account_event_days, ["utility_account_id", "day"], "left_anti")
-    hist = history_by_slot(history)
-    joined = days.join(
-        hist,
-        (days.utility_account_id == hist.utility_account_id)
-        & (days.meter_id == hist.meter_id)
-        & (days.day == hist.read_date),
-        "inner",
-    )
-    in_event = F.array_contains(days.event_slots, hist.slot)
-    in_morning = F.array_contains(days.morning_slots, hist.slot)
-    return joined.where(in_event | in_morning).select(
-        days.utility_account_id,
-        days.meter_id,
-        days.event_id,
-        days.day.alias("lookback_date"),
-        F.size(days.event_slots).alias("n_event_slots"),
-        hist.slot,
-        in_event.alias("in_event_slots"),
-        hist.usage_kwh,
-        hist.data_quality_flag,
+        ).alias("read_date"),
+    ).join(account_event_days, ["utility_account_id", "read_date"], "left_anti")
+    in_event = lambda r: F.array_contains("event_slots", r["slot"])
+    in_morning = lambda r: F.array_contains("morning_slots", r["slot"])
+    wanted = F.filter("readings", lambda r: in_event(r) | in_morning(r))
+    return days.join(history, ["utility_account_id", "meter_id", "read_date"]).select(
+        *ME,
+        F.col("read_date").alias("lookback_date"),
+        F.size("event_slots").alias("n_event_slots"),
+        F.transform(wanted, lambda r: r.withField("in_event", in_event(r))).alias("readings"),
     )
 
 
@@ -145,18 +124,20 @@ def baseline_lookback_days(candidates: DataFrame, max_days: int = LOOKBACK_DAYS)
     A day qualifies when every event slot has a reading of at least 0 kWh.
     ``day_rank`` 1 is the latest day.
     """
-    ev = candidates.where(F.col("in_event_slots"))
-    valid = F.col("usage_kwh").isNotNull() & (F.col("usage_kwh") >= 0)
-    per_day = ev.groupBy(*ME, "lookback_date").agg(
-        F.count_if(valid).alias("valid_slots"),
-        F.max("n_event_slots").alias("n_event_slots"),
-        exact_sum(F.when(valid, F.col("usage_kwh"))).alias("event_total_kwh"),
-        F.coalesce(F.bool_or(valid & (F.col("data_quality_flag") == "E")), F.lit(False)).alias("has_estimated"),
+    exact = f"decimal(38,{EXACT_PLACES})"
+    total = F.reduce("valid", F.lit(0).cast(exact), lambda sum_, r: (sum_ + r["usage_kwh"].cast(exact)).cast(exact))
+    qualifying = candidates.withColumn("valid", F.filter("readings", lambda r: r["in_event"] & (r["usage_kwh"] >= 0))).where(
+        F.size("valid") == F.col("n_event_slots")
     )
-    qualifying = per_day.where(F.col("valid_slots") == F.col("n_event_slots"))
     w = Window.partitionBy(*ME).orderBy(F.col("lookback_date").desc())
     return (
-        qualifying.withColumn("day_rank", F.row_number().over(w))
+        qualifying.select(
+            *ME,
+            "lookback_date",
+            total.cast("double").alias("event_total_kwh"),
+            F.coalesce(F.exists("valid", lambda r: r["data_quality_flag"] == "E"), F.lit(False)).alias("has_estimated"),
+        )
+        .withColumn("day_rank", F.row_number().over(w))
         .where(F.col("day_rank") <= max_days)
         .select(*ME, "lookback_date", F.col("day_rank").cast("int"), "event_total_kwh", "has_estimated")
     )
@@ -240,6 +221,7 @@ def slot_baseline(
     """
     hist_mean = (
         candidates.join(top_days.select(*ME, "lookback_date"), [*ME, "lookback_date"], "left_semi")
+        .select(*ME, F.inline("readings"))
         .groupBy(*ME, "slot")
         .agg(_exact_mean("usage_kwh").alias("hist_kwh"))
     )
@@ -272,8 +254,8 @@ def morning_adjustment(slots: DataFrame, cap: float = ADJUSTMENT_CAP) -> DataFra
     """
     both = (F.col("window") == "morning") & F.col("cbl_kwh").isNotNull() & F.col("actual_kwh").isNotNull()
     sums = slots.groupBy(*ME).agg(
-        exact_sum(F.when(both, F.col("actual_kwh"))).alias("a"),
-        exact_sum(F.when(both, F.col("cbl_kwh")), 15).alias("b"),
+        exact_sum(F.when(both, F.col("actual_kwh")), EXACT_PLACES).alias("a"),
+        exact_sum(F.when(both, F.col("cbl_kwh")), EXACT_PLACES).alias("b"),
     )
     raw = F.when(F.col("b") > 0, F.col("a") / F.col("b")).otherwise(F.lit(1.0))
     factor = F.least(F.greatest(raw, F.lit(1.0 - cap)), F.lit(1.0 + cap))
@@ -423,7 +405,7 @@ class BaselineRun:
     """All intermediate tables of one baseline computation, built lazily and shared.
 
     ``clean_reads`` is the staged event-day read table and ``history`` the
-    merged meter history. Each property is a DataFrame. Later steps reuse
+    merged meter history by day. Each property is a DataFrame. Later steps reuse
     earlier ones several times (the window bounds feed five steps, the slot
     table three), so a plan built purely lazily repeats those subtrees many
     times over. ``materialize(name, df)`` is applied to each shared step once

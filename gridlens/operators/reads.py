@@ -23,6 +23,7 @@ from gridlens.functions import (
     is_blank,
     local_to_utc,
     parse_read_ts,
+    slot_of,
 )
 
 READ_COLUMNS = [
@@ -145,14 +146,8 @@ def finish_clean_reads(deduped: DataFrame, zone=DEFAULT_READ_ZONE) -> DataFrame:
     )
 
 
-def build_meter_history(history: DataFrame) -> DataFrame:
-    """Merge overlapping history exports into one reading per (meter, local start).
-
-    Rows whose local start does not parse are dropped. Among copies the latest
-    arrival wins, then a present UTC start, then the larger kWh (NULL last),
-    then the flag and the file name ascending. The two readings of a repeated
-    autumn hour therefore collapse to one.
-    """
+def _merged_history(history: DataFrame) -> DataFrame:
+    """One reading per (meter, local start) with its ``read_date``, placed by meter and day."""
     parsed = history.select(
         "utility_account_id",
         "meter_id",
@@ -163,6 +158,7 @@ def build_meter_history(history: DataFrame) -> DataFrame:
         "source_file",
         "received_at",
     ).where(F.col("interval_start_local").isNotNull())
+    placed = parsed.withColumn("read_date", F.to_date("interval_start_local")).repartition("meter_id", "read_date")
     order = [
         F.col("received_at").desc_nulls_last(),
         F.col("interval_start_utc").isNull().asc(),
@@ -172,4 +168,25 @@ def build_meter_history(history: DataFrame) -> DataFrame:
         F.col("utility_account_id").asc_nulls_last(),
         F.col("interval_start_utc").asc_nulls_last(),
     ]
-    return _first_per_key(parsed, ["meter_id", "interval_start_local"], order).drop("received_at")
+    return _first_per_key(placed, ["meter_id", "read_date", "interval_start_local"], order).drop("received_at")
+
+
+def build_meter_history(history: DataFrame) -> DataFrame:
+    """Merge overlapping history exports into one reading per (meter, local start).
+
+    Rows whose local start does not parse are dropped. Among copies the latest
+    arrival wins, then a present UTC start, then the larger kWh (NULL last),
+    then the flag and the file name ascending. The two readings of a repeated
+    autumn hour therefore collapse to one.
+    """
+    return _merged_history(history).drop("read_date")
+
+
+def daily_history(history: DataFrame) -> DataFrame:
+    """Merged history with one row per account, meter and ``read_date``, and its ``readings`` by ``HH:mm`` slot.
+
+    Merging and folding share one shuffle, the only one that single readings
+    take; all later steps move whole days.
+    """
+    reading = F.struct(slot_of("interval_start_local").alias("slot"), "usage_kwh", "data_quality_flag")
+    return _merged_history(history).groupBy("utility_account_id", "meter_id", "read_date").agg(F.collect_list(reading).alias("readings"))

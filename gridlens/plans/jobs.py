@@ -1,19 +1,24 @@
 """Jobs over a folder of raw source tables.
 
 Each job takes a session and the folder holding the raw Parquet tables and
-returns the result as a lazy DataFrame; nothing is collected. Jobs that stage
-intermediate tables write them under the session's checkpoint folder.
+returns the result as a DataFrame; nothing is collected. Jobs that clean a
+source write the staged table and return it as read back. Staged and
+intermediate tables go under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.operators import (
     audit, baseline, crm, dashboard, devices, grid, households, linking, portal, quality, reads, reports, usage,
 )
+from gridlens.plans.read_updates import update_staged_reads
 from gridlens.session import staging_dir
-from gridlens.sources.staged import checkpointed, stage, stage_into
+from gridlens.sources.staged import checkpointed, stage, stage_into, write_staged_table
 from gridlens.sources.tables import SourceTables
 
 
@@ -21,6 +26,10 @@ def _src(spark: SparkSession, data_dir: str) -> SourceTables:
     return SourceTables(spark, data_dir)
 
 
+def _staged(spark: SparkSession, data_dir: str, name: str, table: DataFrame, partition_by=None) -> DataFrame:
+    return stage(table, f"{staging_dir(spark, data_dir, 'clean')}/{name}", partition_by)
+
+
 # --- Event-day reads -------------------------------------------------------
 
 
@@ -40,8 +49,17 @@ def interval_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_interval_reads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged event-day read table, computed from the raw reads."""
-    return reads.clean_interval_reads(_src(spark, data_dir).interval_reads)
+    """Write the staged event-day read table, partitioned by event; repeats are removed once, before the counts need them."""
+    kept = _staged(spark, data_dir, "kept_reads", reads.dedup_interval_reads(_src(spark, data_dir).interval_reads))
+    return _staged(spark, data_dir, "reads", reads.finish_clean_reads(kept), ["event_id"])
+
+
+def refresh_staged_reads(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 9, 15)) -> DataFrame:
+    """Stage the reads that arrived before ``cutoff``, then bring the table up to date with those that came later."""
+    raw, path = _src(spark, data_dir).interval_reads, f"{staging_dir(spark, data_dir, 'read-updates')}/reads"
+    late = F.coalesce(F.col("received_at") >= F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    write_staged_table(reads.clean_interval_reads(raw.where(~late)), path, ["event_id"])
+    return update_staged_reads(raw, raw.where(late), path)
 
 
 def read_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +74,7 @@ def event_read_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_meter_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One history reading per (meter, local start) from the overlapping exports."""
-    return reads.build_meter_history(_src(spark, data_dir).meter_history)
+    return _staged(spark, data_dir, "meter_history", reads.build_meter_history(_src(spark, data_dir).meter_history))
 
 
 # --- Baseline and event performance ---------------------------------------
@@ -66,7 +84,7 @@ def _baseline_run(spark: SparkSession, data_dir: str) -> baseline.BaselineRun:
     """Baseline steps over the raw tables; shared steps are checkpointed so each runs once."""
     src = _src(spark, data_dir)
     clean = checkpointed("clean_reads", reads.clean_interval_reads(src.interval_reads))
-    return baseline.BaselineRun(clean, reads.build_meter_history(src.meter_history), materialize=checkpointed)
+    return baseline.BaselineRun(clean, reads.daily_history(src.meter_history), materialize=checkpointed)
 
 
 def event_window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +147,7 @@ def compute_cbl_performance(spark: SparkSession, data_dir: str, out_dir: str | N
     out = out_dir or staging_dir(spark, data_dir, "cbl")
     src = _src(spark, data_dir)
     clean = stage(reads.clean_interval_reads(src.interval_reads), f"{out}/interval_reads", ["event_id"])
-    history = stage(reads.build_meter_history(src.meter_history), f"{out}/meter_history")
+    history = stage(reads.daily_history(src.meter_history), f"{out}/meter_history")
     run = baseline.BaselineRun(clean, history, materialize=stage_into(out))
     performance = stage(run.performance, f"{out}/meter_event_performance")
     rollup = baseline.event_performance_rollup(performance, src.dr_events)
@@ -142,12 +160,12 @@ def compute_cbl_performance(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def clean_portal_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged portal table from the raw sign-ups."""
-    return portal.clean_portal_signups(_src(spark, data_dir).portal_signups)
+    return _staged(spark, data_dir, "portal", portal.clean_portal_signups(_src(spark, data_dir).portal_signups))
 
 
 def clean_crm_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM customers with shared emails flagged and accounts repaired."""
-    return crm.clean_crm_customers(_src(spark, data_dir).crm_customers)
+    return _staged(spark, data_dir, "crm_customers", crm.clean_crm_customers(_src(spark, data_dir).crm_customers))
 
 
 def customer_households(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,12 +175,12 @@ def customer_households(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_crm_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM enrollments with typed capacity and UTC enrollment date."""
-    return crm.clean_crm_enrollments(_src(spark, data_dir).crm_enrollments)
+    return _staged(spark, data_dir, "crm_enrollments", crm.clean_crm_enrollments(_src(spark, data_dir).crm_enrollments))
 
 
 def flatten_device_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per thermostat runtime day."""
-    return devices.flatten_device_telemetry(_src(spark, data_dir).thermostat_devices)
+    return _staged(spark, data_dir, "devices", devices.flatten_device_telemetry(_src(spark, data_dir).thermostat_devices))
 
 
 def device_summary(spark: SparkSession, data_dir: str) -> DataFrame:

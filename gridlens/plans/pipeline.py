@@ -184,7 +184,7 @@ def link_stage(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
 def baseline_stage(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Merge meter history, compute baselines and write the performance table."""
     t = staged_tables(spark, out, data_dir)
-    history = stage(reads.build_meter_history(SourceTables(spark, data_dir).meter_history), f"{out}/meter_history")
+    history = stage(reads.daily_history(SourceTables(spark, data_dir).meter_history), f"{out}/meter_history")
     run = baseline.BaselineRun(t["reads"], history, materialize=stage_into(out))
     performance = stage(run.performance, f"{out}/meter_event_performance")
     rollup = baseline.event_performance_rollup(performance, t["dr_events"])
@@ -343,7 +343,7 @@ def settlement_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         usage.settlement_reconciliation(event_usage, src.crm_customers, src.crm_enrollments, src.programs, src.dr_events),
         f"{out}/settlement_reconciliation",
     )
-    run = baseline.BaselineRun(clean_reads, reads.build_meter_history(src.meter_history), materialize=stage_into(out))
+    run = baseline.BaselineRun(clean_reads, reads.daily_history(src.meter_history), materialize=stage_into(out))
     performance = stage(run.performance, f"{out}/meter_event_performance")
     incentives = stage(
         dashboard.event_incentives(performance, src.programs, portal.clean_portal_signups(src.portal_signups)),

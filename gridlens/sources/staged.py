@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_staged_table(df: DataFrame, path: str, partition_by=None) -> None:
-    """Overwrite a staged table at ``path``, optionally partitioned by columns."""
-    writer = df.write.mode("overwrite")
+    """Overwrite a staged table at ``path``, optionally partitioned by columns.
+
+    Rows of one partition are brought together first, so its files are as few
+    and as large as the session's advisory partition size allows.
+    """
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -50,7 +50,7 @@ def _history(spark, days=10):
 
 def _run(spark, pre_kwh=1.1, history_days=10):
     clean = reads.clean_interval_reads(_event_reads(spark, pre_kwh))
-    return baseline.BaselineRun(clean, reads.build_meter_history(_history(spark, history_days)))
+    return baseline.BaselineRun(clean, reads.daily_history(_history(spark, history_days)))
 
 
 def _events(spark):
