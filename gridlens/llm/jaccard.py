@@ -10,8 +10,11 @@ that a similar text lacks. Two similar texts share
   shared ones follow each other in both texts. Such pairs of neighbours are keys.
 
 Texts under one key are first linked in a chain, which joins a group of copies
-with as many checks as it has members. Only texts under one key that are still
-in different groups are then compared with each other.
+with as many checks as it has members. Under a crowded key, all texts are then
+compared with the one that has the fewest shingles of its own, those that no
+other text under such keys has. A text whose own shingles are too many for any
+partner is left out. What is still in different groups under one key is
+compared with each other, once for each pair however many keys it shares.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -38,6 +41,10 @@ _COUNTED = 4_000_000
 SKETCH_BINS = 256
 # Before that, by one bit for each of so many bins: whether the number of shingles in it is odd.
 PARITY_BITS = 512
+# A key is crowded if more sets than this are under it.
+CROWD = 32
+# A pair is left to an earlier key if both sets have it among so many keys before the present one.
+KEYS_BEFORE = 4
 # Texts to read again are marked in a table of fixed size, by a hash of their id; others with the same mark do no harm.
 MARKS = 1 << 23
 _WORDS_KEPT = 1_000_000
@@ -191,12 +198,20 @@ def verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, folder: str,
     most = F.reduce(F.zip_with("x", "y", lambda x, y: F.least(x, y)), F.lit(0), lambda total, n: total + n)
     sizes = F.reduce(F.concat("x", "y"), F.lit(0), lambda total, n: total + n)
     likely = staged(bounds.where(F.coalesce(_similar(most, sizes), F.lit(True))).select("a", "b", "id_a", "id_b"), folder, f"{name}-pairs")
-    sets = sets_of(texts, likely.select(F.explode(F.array("id_a", "id_b")).alias("doc_id")))
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = staged(sets.join(wanted, "node", "left_semi"), folder, f"{name}-sets")
-    both = likely.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    wanted = likely.select("a", "id_a").union(likely.select("b", "id_b")).toDF("node", "doc_id")
+    return staged(similar_pairs(likely, shingle_sets(texts, wanted, folder, name)), folder, f"{name}-links")
+
+
+def shingle_sets(texts: DataFrame, wanted: DataFrame, folder: str, name: str) -> DataFrame:
+    """``node`` and ``tokens`` of the wanted ``(node, doc_id)``."""
+    return staged(sets_of(texts, wanted.select("doc_id")).join(wanted.select("node").distinct(), "node", "left_semi"), folder, f"{name}-sets")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose sets are similar."""
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     counted = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
-    return staged(counted.where(_similar(F.col("shared"), F.col("sizes"))).select("a", "b").distinct(), folder, f"{name}-links")
+    return counted.where(_similar(F.col("shared"), F.col("sizes"))).select("a", "b").distinct()
 
 
 def _joined_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -234,11 +249,52 @@ def components(links: DataFrame, folder: str, name: str) -> DataFrame:
     return labels
 
 
-def still_apart(rows: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
-    """``(key, node, n, label)`` of the keys whose nodes aren't all in one component."""
-    grouped = rows.join(labels, "node", "left").select("key", "node", "n", F.coalesce("label", "node").alias("label"))
+def still_apart(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``(key, node, ...)`` whose key has nodes of several components, with each node's ``label``."""
+    grouped = rows.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     mixed = grouped.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most").select("key")
-    return staged(grouped.join(mixed, "key", "left_semi").select("key", "node", "n", "label"), folder, "apart")
+    return grouped.join(mixed, "key", "left_semi")
+
+
+def _may_match(n: str, own: str, other_own: str) -> Column:
+    """Whether a text with ``own`` shingles that no partner has can be similar to one with ``other_own`` of that kind."""
+    return (100 - SIMILAR_PERCENT) * (F.col(n) - F.col(own)) >= SIMILAR_PERCENT * (F.col(own) + F.col(other_own))
+
+
+def thin_crowds(apart: DataFrame, links: DataFrame, texts: DataFrame, nodes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame | None]:
+    """Link texts under crowded keys and leave out rows that can't have a partner under their key.
+
+    Returns the rows of ``apart`` that still need pairs, with the number of
+    each text's ``own`` shingles (0 where keys aren't crowded), and all links
+    if there are new ones.
+    """
+    crowds = apart.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > CROWD).select("key")
+    crowded = staged(apart.join(crowds, "key", "left_semi"), folder, "crowded")
+    if crowded.isEmpty():
+        return apart.withColumn("own", F.lit(0).cast("long")), None
+    members = crowded.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
+    sets = shingle_sets(texts, members, folder, "crowded").dropDuplicates(["node"])
+    holders = sets.select("node", F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node"))
+    own = staged(holders.where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own")), folder, "own")
+    crowded = crowded.join(own, "node", "left").fillna(0, ["own"])
+
+    heads = crowded.groupBy("key").agg(F.min(F.struct("own", "node", "label")).alias("head"))
+    pairs = crowded.join(heads, "key").withColumn("head_own", F.col("head.own")).where("label <> head.label").where(_may_match("n", "own", "head_own"))
+    pairs = pairs.select(F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
+    found = staged(similar_pairs(pairs, sets), folder, "crowded-links")
+    more = None if found.isEmpty() else staged(links.union(found), folder, "links")
+    if more is not None:
+        crowded = still_apart(crowded, components(more, folder, "crowded"))
+    crowded = staged(crowded.select("key", "node", "n", "label", "own"), folder, "crowded-apart")
+
+    # The fewest own shingles among the texts of each other component under the key.
+    best = crowded.groupBy("key", "label").agg(F.min("own").alias("own"))
+    first = best.groupBy("key").agg(F.min(F.struct("own", "label")).alias("first"))
+    second = best.join(first, "key").where("label <> first.label").groupBy("key").agg(F.min("own").alias("second"))
+    needed = crowded.join(first.join(second, "key"), "key").withColumn("other", F.when(F.col("label") == F.col("first.label"), F.col("second")).otherwise(F.col("first.own")))
+    needed = needed.where(_may_match("n", "own", "other")).select("key", "node", "n", "label", "own")
+    few = apart.join(crowds, "key", "left_anti").select("key", "node", "n", "label", F.lit(0).cast("long").alias("own"))
+    return few.union(needed), more
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -268,15 +324,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = verified(pairs, texts, nodes, folder, "chain")
     labels = components(links, folder, "chain")
 
-    apart = still_apart(chained.select("key", "node", "n"), labels, folder)
-    apart = apart.join(nodes.select("node", "parity").hint("merge"), "node").select("key", "node", "n", "label", "parity")
-    x, y = apart.toDF("key", "a", "n_a", "label_a", "parity_a"), apart.toDF("key", "b", "n_b", "label_b", "parity_b")
+    apart = staged(still_apart(chained.select("key", "node", "n"), labels).select("key", "node", "n", "label"), folder, "apart")
+    apart, with_crowds = thin_crowds(apart, links, texts, nodes, folder)
+    links = links if with_crowds is None else with_crowds
+    keys = W.partitionBy("node").orderBy("key")
+    before = F.array_compact(F.array(*[F.lag("key", k + 1).over(keys) for k in range(KEYS_BEFORE)]))
+    apart = apart.join(nodes.select("node", "parity").hint("merge"), "node").select("key", "node", "n", "label", "own", "parity", before.alias("before"))
+    x, y = (apart.toDF("key", *[f"{c}_{side}" for c in apart.columns[1:]]).withColumnRenamed(f"node_{side}", side) for side in "ab")
     # Each bit that differs takes a shingle that only one text has, and similar texts have few of those.
     different = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
     few = (100 + SIMILAR_PERCENT) * different <= (100 - SIMILAR_PERCENT) * (F.col("n_a") + F.col("n_b"))
     near = (x["key"] == y["key"]) & (F.col("a") < F.col("b")) & (F.col("label_a") != F.col("label_b")) & _similar_size("n_a", "n_b") & few
+    near &= _may_match("n_a", "own_a", "own_b") & _may_match("n_b", "own_b", "own_a") & ~F.arrays_overlap("before_a", "before_b")
     more = verified(x.join(y, near).select("a", "b").distinct(), texts, nodes, folder, "rest")
-    if not more.isEmpty():
+    if with_crowds is not None or not more.isEmpty():
         labels = components(links.union(more), folder, "all")
 
     members = index.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))

@@ -81,6 +81,28 @@ def test_short_texts_link_with_one_more_word(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5}
 
 
+def test_crowds_of_near_copies_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "CROWD", 4)
+    draw = random.Random(9)
+    base = [str(draw.random()) for _ in range(120)]
+    texts = {}
+    for i in range(90):
+        words = list(base)
+        for at in draw.sample(range(120), draw.choice([0, 1, 2, 3, 4, 6, 9])):
+            words[at] = f"own{i}-{at}"
+        texts[i] = " ".join(words[draw.choice([0, 0, 4]) : draw.choice([120, 120, 112])])
+    rows = [(i, t) for i, t in texts.items()] + [(200 + i, t) for i, t in list(texts.items())[:20]]
+    sets = _sets([(i, t) for i, t in rows])
+    group = {i: i for i in sets}
+    for _ in range(8):
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == group and len(set(group.values())) > 3
+
+
 def test_contamination_matches_brute_force(spark, documents, empty, rows):
     _, shared = _texts()
     items = [(1, shared), (2, shared.upper()), (3, "two"), (4, None), (5, "")]
