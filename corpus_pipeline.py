@@ -2,6 +2,11 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame; it is
 written as Parquet and read again as the next stage's documents.
+
+Every stage takes empty tables and keeps columns it doesn't know. NULL and empty
+texts stay in all stages but the mixture, which counts words and takes none of
+them. Rows are told apart by id and text: repeated rows count as copies, of
+which one stays, unless they have no words. NULL sources are one source.
 """
 
 from __future__ import annotations

@@ -250,10 +250,15 @@ def components(links: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def still_apart(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``(key, node, ...)`` whose key has nodes of several components, with each node's ``label``."""
+    """The rows of ``(key, node, ...)`` whose key has nodes of several components, with each node's ``label``.
+
+    Long texts share many keys. Of keys with the same nodes, told by their
+    number and two sums of hashes, only one is kept.
+    """
     grouped = rows.drop("label").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = grouped.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most").select("key")
-    return grouped.join(mixed, "key", "left_semi")
+    same = [F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("mixed"), F.sum(F.xxhash64(F.lit(1), "node").cast("decimal(38,0)")).alias("total")]
+    keys = grouped.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), *same).where("least <> most")
+    return grouped.join(keys.groupBy("members", "mixed", "total").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
 
 
 def _may_match(n: str, own: str, other_own: str) -> Column:

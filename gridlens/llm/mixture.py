@@ -24,6 +24,8 @@ PREFERENCES = ((0, 0.5), (20, 1.0), (5_000, 0.75))
 WORD = r"[^\x20\x09-\x0D]+"
 # Ranks are cut into bins this fine (per unit of their logarithm) to find where a source has its words.
 _BINS, _FURTHEST = 256, 40
+# The bin that holds a source's last document is cut again into so many.
+_FINER_BINS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -66,11 +68,12 @@ def mix_sources(documents: DataFrame, seed: int = 7) -> DataFrame:
     ``text_key`` tells texts under one id apart.
 
     Within a source, documents are wanted by :data:`PREFERENCES`. Random numbers
-    come from ``seed`` and the document's id, so reruns agree. A NULL source is
-    a source of its own, named last; NULL and empty texts have no words and no
-    copies. Repeated rows are drawn together. Sources of any size are handled in
-    parts: a histogram of ranks shows which bin holds the last document to take,
-    and only that bin's documents are put in order.
+    come from ``seed``, the document's id and its text, so reruns agree, also on
+    documents that have no id or share one. A NULL source is a source of its
+    own, named last; NULL and empty texts have no words and no copies. Repeated
+    rows get equal random numbers. Sources of any size are handled in parts: a
+    histogram of ranks shows which bin holds the last document to take, a finer
+    one where it is in that bin, and only the documents there are put in order.
     """
     folder = run_folder(documents.sparkSession, "mixture")
     preference = F.lit(PREFERENCES[0][1])
@@ -88,7 +91,7 @@ def mix_sources(documents: DataFrame, seed: int = 7) -> DataFrame:
     copies = F.when(F.col("words") > 0, F.least(F.lit(float(MAX_COPIES)), F.col("share") / F.col("words"))).otherwise(0.0)
     kinds = staged(kinds.select("rank", "preference", copies.alias("expected")), folder, "kinds")
 
-    u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**52)) + 0.5) / float(2**52)
+    u = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text_key"), F.lit(2**52)) + 0.5) / float(2**52)
     rows = rows.join(kinds, ["rank", "preference"]).withColumn("certain", F.floor(F.col("expected") + 1e-9))
     rows = rows.withColumn("p", F.greatest(F.lit(0.0), F.col("expected") - F.col("certain")))
     order = F.log(u / (1 - u)) - F.log(F.col("p") / (1 - F.col("p")))
@@ -107,10 +110,15 @@ def mix_sources(documents: DataFrame, seed: int = 7) -> DataFrame:
     drawn = rows.join(bins, ["rank", "bin"], "left")
     whole = drawn.where(F.col("left").isNull() | (F.col("left") <= 0) | (F.col("left") >= F.col("words")))
     whole = whole.withColumn("extra", F.coalesce((F.col("left") >= F.col("words")).cast("long"), F.lit(0)))
-    last = drawn.where((F.col("left") > 0) & (F.col("left") < F.col("words")))
-    reached = F.sum("size").over(own.orderBy("order", "doc_id").rowsBetween(W.unboundedPreceding, 0))
-    last = last.withColumn("extra", (reached - F.col("size") / 2 <= F.col("left")).cast("long"))
-    return whole.unionByName(last).select("doc_id", "text_key", "source", "size", "source_size", "target", (F.col("certain") + F.col("extra")).alias("copies"))
+    last = drawn.where((F.col("left") > 0) & (F.col("left") < F.col("words"))).drop("words")
+    finer = F.floor((F.col("order") * _BINS - F.col("bin")) * _FINER_BINS)
+    last = last.withColumn("bin", F.greatest(F.lit(0), F.least(F.lit(_FINER_BINS - 1), finer)))
+    finer = last.groupBy("rank", "bin").agg(F.sum("size").alias("words"))
+    finer = staged(finer.withColumn("before", F.sum("words").over(upward) - F.col("words")).drop("words"), folder, "finer-bins")
+    reached = F.col("before") + F.sum("size").over(W.partitionBy("rank", "bin").orderBy("order", "doc_id", "text_key").rowsBetween(W.unboundedPreceding, 0))
+    last = last.join(finer, ["rank", "bin"]).withColumn("extra", (reached - F.col("size") / 2 <= F.col("left")).cast("long"))
+    last = last.select(*[c for c in whole.columns if c != "words"])
+    return whole.drop("words").unionByName(last).select("doc_id", "text_key", "source", "size", "source_size", "target", (F.col("certain") + F.col("extra")).alias("copies"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

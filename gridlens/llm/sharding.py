@@ -50,19 +50,23 @@ def shard_by_bytes(records: DataFrame, key: str, tie: str, size: str, shards: in
 
     ``key`` and ``tie`` are long columns: records are laid out in the order of
     ``key``, equal keys by ``tie``; ``size`` is positive. Ranges between sampled
-    splitters are ordered apart from each other. A range with over twice its
-    share is divided by ``tie``, so one key may hold any part of the records.
+    splitters are ordered apart from each other. Records of one key share a
+    shard unless they fill more than :data:`LARGEST_GROUP` of one; only the
+    records of such keys are divided, by ``tie``, so one key may hold any part of
+    all records. No records give none. Columns called ``shard`` or ``slot`` are
+    replaced.
     """
     folder = run_folder(records.sparkSession, "sharding")
-    rows = records.withColumns({"_key": F.col(key), "_tie": F.col(tie), "_size": F.col(size)})
-    slim = rows.select(F.col("_key").alias("key"), F.col("_tie").alias("tie"), F.col("_size").alias("size"))
+    records = records.withColumns({"_key": F.col(key), "_tie": F.col(tie), "_size": F.col(size)}).drop("shard", "slot")
+    kept = [c for c in records.columns if c not in ("_key", "_tie", "_size")]
+    slim = records.select(F.col("_key").alias("key"), F.col("_tie").alias("tie"), F.col("_size").alias("size"))
     total = slim.agg(F.sum("size")).first()[0] or 0
-    rows = rows.withColumn("_range", range_of(F.col("_key"), splitters(slim, ranges, total)))
+    rows = records.withColumn("_range", range_of(F.col("_key"), splitters(slim, ranges, total)))
 
-    found = rows.groupBy("_range").agg(F.sum("_size").alias("_held"))
-    pieces = F.when(F.col("_held") > 2 * total / ranges, F.ceil(F.col("_held") * ranges / max(1, total))).otherwise(1)
-    found = staged(found.select("_range", pieces.cast("long").alias("_pieces")), folder, "ranges")
-    rows = rows.join(found, "_range").withColumn("_piece", F.pmod("_tie", "_pieces"))
+    # There are at most shards / LARGEST_GROUP such keys.
+    large = rows.groupBy("_key").agg(F.sum("_size").alias("_held")).where(F.col("_held") > LARGEST_GROUP * total / shards)
+    large = staged(large.select("_key", F.ceil(F.col("_held") * ranges / max(1, total)).cast("long").alias("_pieces")), folder, "large-keys")
+    rows = rows.join(large, "_key", "left").withColumn("_piece", F.coalesce(F.pmod("_tie", "_pieces") + 1, F.lit(0)))
 
     part = ["_range", "_piece"]
     parts = rows.groupBy(*part).agg(F.sum("_size").alias("_held"), F.count(F.lit(1)).alias("_rows"))
@@ -80,15 +84,15 @@ def shard_by_bytes(records: DataFrame, key: str, tie: str, size: str, shards: in
         "_end": F.sum("_size").over(up_to),
         "_row": F.row_number().over(by_record) - 1,
     }).join(parts, part)
-    alone = F.col("_group") > LARGEST_GROUP * total / shards
+    alone = F.col("_piece") > 0
     middle = F.col("_bytes_before") + F.when(alone, F.col("_end") - F.col("_size") / 2).otherwise(F.col("_group_end") - F.col("_group") / 2)
     placed = placed.withColumns({
         "shard": F.least(F.lit(shards - 1), F.floor(middle * shards / max(1, total))).cast("int"),
         "_row": F.col("_rows_before") + F.col("_row"),
-    }).select(*records.columns, "shard", "_row")
+    }).select(*kept, "shard", "_row")
     placed = staged(placed, folder, "placed")
     first = placed.groupBy("shard").agg(F.min("_row").alias("_first"))
-    return placed.join(first, "shard").select(*records.columns, "shard", (F.col("_row") - F.col("_first")).cast("long").alias("slot"))
+    return placed.join(first, "shard").select(*kept, "shard", (F.col("_row") - F.col("_first")).cast("long").alias("slot"))
 
 
 def with_text_keys(documents: DataFrame) -> DataFrame:

@@ -157,6 +157,26 @@ def test_mixture_meets_targets(documents, empty, rows):
     assert mixture.mix_sources(empty).count() == 0
 
 
+def test_mixture_agrees_without_ids_whatever_the_partitions(spark):
+    rows = spark.createDataFrame([(None, f"{i} " * (1 + i % 7), f"s{i % 2}") for i in range(400)], "doc_id long, text string, source string")
+    draws = [{(r.text_key, r.copies) for r in mixture.mix_sources(rows.repartition(n)).collect()} for n in (1, 7)]
+    assert draws[0] == draws[1] and len(draws[0]) == 400
+
+
+def test_small_groups_stay_together_beside_a_large_one(spark):
+    texts = ["hot text " * 20] * 700 + [f"text {i} " * (1 + i % 9) for i in range(500) for _ in range(1 + i % 4)]
+    rows = spark.createDataFrame([(i, t, 9, 9) for i, t in enumerate(texts)], "doc_id long, text string, shard int, slot int")
+    found = sharding.shard_by_bytes(sharding.with_text_keys(rows), "text_key", "row_key", "size", ranges=8).collect()
+    shards = {}
+    for r in found:
+        shards.setdefault(r.text, set()).add(r.shard)
+    held = [sum(r["size"] for r in found if r.shard == k) for k in range(8)]
+    assert len(shards.pop(texts[0])) > 1 and {len(s) for s in shards.values()} == {1}
+    assert max(held) - min(held) < 0.1 * max(held)
+    for k in range(8):
+        assert sorted(r.slot for r in found if r.shard == k) == list(range(sum(r.shard == k for r in found)))
+
+
 def test_shards_are_even_and_gapless(documents, empty):
     rows = sharding.with_text_keys(documents.drop("size").where("length(text) < 2000 OR text IS NULL"))
     found = sharding.shard_by_bytes(rows, "text_key", "row_key", "size", shards=3, ranges=16).collect()
