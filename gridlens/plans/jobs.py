@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators import (
-    audit, baseline, crm, dashboard, devices, grid, households, linking, portal, quality, reads, reports, usage,
+    audit, backtest, baseline, crm, dashboard, devices, grid, households, linking, portal, quality, reads, reports, usage,
 )
 from gridlens.plans.read_updates import update_staged_reads
 from gridlens.session import staging_dir
@@ -137,6 +137,12 @@ def event_performance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _baseline_run(spark, data_dir).rollup(_src(spark, data_dir).dr_events)
 
 
+def backtest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline method's error on each meter-event's latest day without an event."""
+    run = _baseline_run(spark, data_dir)
+    return backtest.backtest_baseline(run.bounds, run.candidates, run.lookback)
+
+
 def compute_cbl_performance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flagship: stage clean reads and merged history, compute baselines, write the performance table.
 

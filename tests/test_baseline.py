@@ -12,7 +12,7 @@ import datetime as dt
 
 import pytest
 
-from gridlens.operators import baseline, dashboard, reads, usage
+from gridlens.operators import backtest, baseline, dashboard, reads, usage
 from gridlens.sources.schemas import DR_EVENTS, INTERVAL_READS, METER_HISTORY, PROGRAMS
 
 EVENT_DAY = dt.date(2024, 7, 15)
@@ -119,3 +119,25 @@ def test_dashboard_incentive_and_settlement(spark):
     use = usage.account_event_usage(run.clean_reads).collect()[0]
     assert use.baseline_kw == pytest.approx(4.4) and use.event_kw == pytest.approx(4.8)
     assert use.kw_reduced == pytest.approx(-0.4)
+
+
+def test_backtest_predicts_the_latest_day(spark):
+    run = _run(spark)
+    row = backtest.backtest_baseline(run.bounds, run.candidates, run.lookback).first()
+    # The other nine days' five highest loads are 1.4 to 1.8 kWh a slot, 1.6 on average; the latest day has 1.9.
+    assert (row.test_date, row.days_used, row.morning_adjustment_factor) == (dt.date(2024, 7, 14), 5, 1.0)
+    assert (row.predicted_kwh, row.actual_kwh) == (pytest.approx(12.8), pytest.approx(15.2))
+    assert row.error_pct == pytest.approx(-100 * 2.4 / 15.2)
+
+
+def test_backtest_needs_two_days(spark):
+    run = _run(spark, history_days=1)
+    assert backtest.backtest_baseline(run.bounds, run.candidates, run.lookback).count() == 0
+
+
+def test_morning_factor_isnt_rounded(spark):
+    slots = spark.createDataFrame(
+        [("1", "M", 1, f"0{i}:00", "morning", 0.3, 1 / 3, "history") for i in range(3)],
+        "utility_account_id string, meter_id string, event_id long, slot string, window string, cbl_kwh double, actual_kwh double, baseline_source string",
+    )
+    assert baseline.morning_adjustment(slots).first().morning_adjustment_factor == pytest.approx(10 / 9, abs=1e-12)
