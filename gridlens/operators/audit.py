@@ -7,10 +7,11 @@ table (one pass, partial aggregation), then turned into long rows with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions import (
+    hyphenate_serial,
     is_blank,
     parse_date_any,
     parse_flag,
@@ -18,10 +19,8 @@ from gridlens.functions import (
 )
 from gridlens.operators.reads import dedup_interval_reads
 
-# Relative standard deviation of the distinct-count sketch, and the size below
-# which a distinct count is recomputed exactly.
-APPROX_RSD = 0.01
-EXACT_BELOW = 1000
+# Distinct-count sketches keep two to the power of this many hashes.
+SKETCH_LOG_ENTRIES = 14
 # Status values the staged portal table may hold.
 PORTAL_STATUSES = ["active", "inactive", "opted_out"]
 # Program types the CRM allows.
@@ -147,6 +146,14 @@ def device_quality_counters(docs: DataFrame, flat: DataFrame) -> DataFrame:
     return _long(d.crossJoin(f), "devices", sections)
 
 
+def device_request_counters(portal: DataFrame, docs: DataFrame) -> DataFrame:
+    """How many of the signed-up devices were asked for, and how many came back with a document."""
+    asked = portal.select(hyphenate_serial("device_serial").alias("serial")).where("serial IS NOT NULL").distinct()
+    back = docs.select(hyphenate_serial("device_id").alias("serial")).distinct().withColumn("found", F.lit(True))
+    counts = asked.join(back, "serial", "left").agg(F.count(F.lit(1)).alias("devices_requested"), F.count("found").alias("devices_returned"))
+    return _long(counts, "devices", {"devices_requested": "found", "devices_returned": "found"})
+
+
 def read_quality_counters(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """Counters of the event-day read cleaning."""
     key = ["utility_account_id", "interval_start_local", "usage_kwh"]
@@ -265,13 +272,15 @@ def _duplicate_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     return _rule(dup, table, f"primary key {key} unique", F.col("v"))
 
 
-def _not_null(df: DataFrame, table: str, cols) -> DataFrame:
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-    parts = [_rule(counts, table, f"{c} not null", F.col(c)) for c in cols]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _violations(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
+    """Rows that break each rule, counted in one pass over the table."""
+    counts = df.agg(*[F.count_if(broken).alias(f"_{k}") for k, broken in enumerate(rules.values())])
+    found = [F.struct(F.lit(table).alias("table"), F.lit(rule).alias("rule"), F.col(f"_{k}").cast("long").alias("violations")) for k, rule in enumerate(rules)]
+    return counts.select(F.inline(F.array(*found)))
+
+
+def _not_null(*columns: str) -> dict[str, Column]:
+    return {f"{c} not null": F.col(c).isNull() for c in columns}
 
 
 def _foreign_key(child: DataFrame, table: str, col: str, parent: DataFrame, parent_col: str, parent_table: str):
@@ -300,39 +309,29 @@ def check_table_contracts(
         _duplicate_keys(programs, "programs", "program_id"),
         _duplicate_keys(partners, "partners", "partner_id"),
         _duplicate_keys(events, "dr_events", "event_id"),
-        _not_null(customers, "crm_customers", ["customer_id", "full_name", "state", "created_at"]),
-        _not_null(enrollments, "crm_enrollments", ["enrollment_id", "customer_id", "program_id", "partner_id", "enrolled_date", "status"]),
-        _not_null(programs, "programs", ["program_id", "program_name", "iso_market", "utility_name", "program_type"]),
-        _not_null(partners, "partners", ["partner_id", "partner_name", "contract_start_date", "revenue_share_pct"]),
-        _not_null(events, "dr_events", ["event_id", "program_id", "event_date", "event_start_time", "event_end_time", "iso_market", "mw_called", "event_type"]),
+        _violations(customers, "crm_customers", _not_null("customer_id", "full_name", "state", "created_at")),
+        _violations(enrollments, "crm_enrollments", _not_null("enrollment_id", "customer_id", "program_id", "partner_id", "enrolled_date", "status")),
+        _violations(
+            programs,
+            "programs",
+            _not_null("program_id", "program_name", "iso_market", "utility_name", "program_type")
+            | {"program_type allowed": ~F.col("program_type").isin(PROGRAM_TYPES)},
+        ),
+        _violations(partners, "partners", _not_null("partner_id", "partner_name", "contract_start_date", "revenue_share_pct")),
+        _violations(events, "dr_events", _not_null("event_id", "program_id", "event_date", "event_start_time", "event_end_time", "iso_market", "mw_called", "event_type")),
         _foreign_key(enrollments, "crm_enrollments", "customer_id", customers, "customer_id", "crm_customers"),
         _foreign_key(enrollments, "crm_enrollments", "program_id", programs, "program_id", "programs"),
         _foreign_key(enrollments, "crm_enrollments", "partner_id", partners, "partner_id", "partners"),
         _foreign_key(events, "dr_events", "program_id", programs, "program_id", "programs"),
-        _rule(
-            programs.agg(F.count_if(~F.col("program_type").isin(PROGRAM_TYPES)).alias("v")),
-            "programs",
-            "program_type allowed",
-            F.col("v"),
-        ),
-        _rule(
-            clean_portal.agg(F.count_if(~F.col("enrollment_status").isin(PORTAL_STATUSES)).alias("v")),
-            "portal",
-            "status is active, inactive or opted_out",
-            F.col("v"),
-        ),
-        _rule(
-            clean_portal.agg(F.count_if(F.col("device_serial").contains("_")).alias("v")),
+        _violations(
+            clean_portal,
             "portal",
-            "no underscore in serials",
-            F.col("v"),
-        ),
-        _rule(
-            clean_reads.agg(F.count_if(~F.col("is_error") & F.col("usage_kwh").isNull()).alias("v")),
-            "reads",
-            "non-error reads have usage",
-            F.col("v"),
+            {
+                "status is active, inactive or opted_out": ~F.col("enrollment_status").isin(PORTAL_STATUSES),
+                "no underscore in serials": F.col("device_serial").contains("_"),
+            },
         ),
+        _violations(clean_reads, "reads", {"non-error reads have usage": ~F.col("is_error") & F.col("usage_kwh").isNull()}),
     ]
     if event_master is not None:
         dup = event_master.groupBy("customer_id", "event_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -364,26 +363,14 @@ def check_table_contracts(
     return out
 
 
-def approx_event_participation(reads: DataFrame, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_event_participation(reads: DataFrame, log_entries: int = SKETCH_LOG_ENTRIES) -> DataFrame:
     """Estimated distinct accounts and meters delivering reads per event.
 
-    A HyperLogLog sketch per event aggregates map-side without shuffling the
-    distinct values; estimates below ``exact_below`` are replaced by exact
-    counts, computed only over the reads of those small events.
+    One pass builds a theta sketch per event and column and merges them, so no
+    distinct value is shuffled. A sketch keeps up to ``2 ** log_entries`` hashes
+    and is exact below that many values, beyond it off by under 1% as a rule.
     """
-    approx = reads.groupBy("event_id").agg(
-        F.approx_count_distinct("utility_account_id", rsd).alias("_a"),
-        F.approx_count_distinct("meter_id", rsd).alias("_m"),
-    )
-    small = approx.where((F.col("_a") < exact_below) | (F.col("_m") < exact_below)).select("event_id")
-    exact = (
-        reads.join(small, "event_id", "left_semi")
-        .groupBy("event_id")
-        .agg(F.count_distinct("utility_account_id").alias("_ea"), F.count_distinct("meter_id").alias("_em"))
-    )
-    joined = approx.join(exact, "event_id", "left")
-    return joined.select(
-        "event_id",
-        F.when(F.col("_a") < exact_below, F.col("_ea")).otherwise(F.col("_a")).cast("double").alias("approx_accounts"),
-        F.when(F.col("_m") < exact_below, F.col("_em")).otherwise(F.col("_m")).cast("double").alias("approx_meters"),
+    estimate = lambda c: F.theta_sketch_estimate(F.theta_sketch_agg(c, log_entries)).cast("double")
+    return reads.groupBy("event_id").agg(
+        estimate("utility_account_id").alias("approx_accounts"), estimate("meter_id").alias("approx_meters")
     )

@@ -361,6 +361,7 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         audit.portal_quality_counters(src.portal_signups, portal.clean_portal_signups(src.portal_signups)),
         audit.crm_quality_counters(src.crm_customers, crm.clean_crm_customers(src.crm_customers), src.crm_enrollments),
         audit.device_quality_counters(src.thermostat_devices, devices.flatten_device_telemetry(src.thermostat_devices)),
+        audit.device_request_counters(src.portal_signups, src.thermostat_devices),
         audit.read_quality_counters(src.interval_reads, reads.clean_interval_reads(src.interval_reads)),
         audit.grid_quality_counters(src.grid_demand),
     ]
