@@ -14,14 +14,13 @@ from gridlens.llm.common import calibrated, fit_calibration, fold, labelled_samp
 # At most so many labelled rows teach the classifier.
 MAX_TRAINING_ROWS = 20_000
 DICTIONARY_BYTES = 64 * 1024
-# Dictionary training takes at most so many pieces of so many bytes from each training text, evenly spread over it.
-PIECES, PIECE_BYTES = 8, 2048
+# Training texts are cut into pieces of so many bytes, because dictionary training weighs each piece alike.
+PIECE_BYTES = 2048
 CALIBRATION_FOLD = 1
 
 
 def _pieces(text: bytes) -> list[bytes]:
-    every = max(PIECE_BYTES, len(text) // PIECES)
-    return [text[at : at + PIECE_BYTES] for at in range(0, len(text), every)][:PIECES]
+    return [text[at : at + PIECE_BYTES] for at in range(0, len(text), PIECE_BYTES)]
 
 
 def _train(rows: pd.DataFrame) -> pd.DataFrame:

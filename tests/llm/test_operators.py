@@ -247,3 +247,22 @@ def test_classifiers_take_odd_rows_and_missing_labels(spark, documents, rows, em
         scores = [r.score for r in classify(documents, labels).collect()]
         assert len(scores) == len(rows) and all(0 <= s <= 1 for s in scores)
     assert classify(empty, none).count() == 0
+
+
+def test_classifiers_are_right_on_held_out_texts(spark):
+    draw = random.Random(6)
+    word = lambda letters: "".join(draw.choice(letters) for _ in range(5))
+    good, bad, plain = ([word(letters) for _ in range(150)] for letters in ("abcde", "vwxyz", "klmno"))
+    rows = []
+    for i in range(400):
+        own = good if i % 2 else bad
+        # A long text whose own kind of words only comes after much else.
+        words = [draw.choice(plain) for _ in range(6_000 if i % 40 < 2 else 30)] + [draw.choice(own) for _ in range(60)]
+        rows.append((i, " ".join(words) + ("" if i % 2 else " you stupid idiot"), i % 2, 1 - i % 2))
+    documents = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], *r[2:]) for r in rows], "doc_id long, quality int, toxic int")
+    held_out = {r.doc_id for r in documents.where(compression_quality.fold(F.col("doc_id")) == 0).collect()}
+    quality = {r.doc_id: r.score for r in compression_quality.compression_quality(documents, labels).collect()}
+    toxic = {r.document.doc_id: r.score for r in toxicity.toxicity(documents, labels).collect()}
+    right = lambda scores, label: sum((scores[i] >= 0.5) == (label(i) == 1) for i in held_out) / len(held_out)
+    assert right(quality, lambda i: i % 2) > 0.95 and right(toxic, lambda i: 1 - i % 2) > 0.95
