@@ -14,6 +14,7 @@ from gridlens.session import checkpoint_root
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\v\f\r"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,11 +33,37 @@ def staged(df: DataFrame, folder: str, name: str) -> DataFrame:
     A lost executor then costs only the tasks that ran on it, and Spark plans
     later joins by the table's real size.
     """
-    path = f"{folder}/{name}"
-    df.write.parquet(path)
+    path, conf = f"{folder}/{name}", df.sparkSession.conf
+    # Once the table is written, nothing reads the shuffles behind it; without this they fill the executors' disks.
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """The intermediate tables of one run, which can be dropped as soon as no later step reads them."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._folder, self._written = spark, run_folder(spark, purpose), set()
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` as a staged table of this run."""
+        table = staged(df, self._folder, name)
+        self._written.add(name)
+        return table
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this run wrote."""
+        for name in self._written.intersection(names):
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.remove(name)
+
+
 def ascii_lower(c: Column) -> Column:
     """Lower-case A to Z only; ``lower`` would also change other letters."""
     return F.translate(c, string.ascii_uppercase, string.ascii_lowercase)
