@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.operators import (
-    audit, backtest, baseline, crm, dashboard, devices, grid, households, linking, portal, quality, reads, reports, usage,
+    audit, backtest, baseline, crm, dashboard, devices, grid, households, linking, portal, quality, reads, recovery, reports, response, retention, usage,
 )
 from gridlens.plans.read_updates import update_staged_reads
 from gridlens.session import staging_dir
@@ -132,6 +132,13 @@ def meter_event_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _baseline_run(spark, data_dir).performance
 
 
+def device_response_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What thermostats reported beside what meters measured, per account and event."""
+    src = _src(spark, data_dir)
+    telemetry = devices.flatten_device_telemetry(src.thermostat_devices)
+    return response.device_response_check(_baseline_run(spark, data_dir).performance, portal.clean_portal_signups(src.portal_signups), telemetry)
+
+
 def event_performance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-event participation, performance and delivered MW."""
     return _baseline_run(spark, data_dir).rollup(_src(spark, data_dir).dr_events)
@@ -292,6 +299,17 @@ def link_portal_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.link_portal_accounts(portal.clean_portal_signups(src.portal_signups), src.crm_customers)
 
 
+def recover_unlinked_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM customers proposed for sign-ups whose account matched nobody."""
+    src = _src(spark, data_dir)
+    return recovery.recover_unlinked_signups(portal.clean_portal_signups(src.portal_signups), src.crm_customers)
+
+
+def signup_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each partner's sign-ups retained through every 30-day period."""
+    return retention.signup_retention(portal.clean_portal_signups(_src(spark, data_dir).portal_signups))
+
+
 def latest_crm_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most recent CRM enrollment per customer with its program."""
     src = _src(spark, data_dir)
