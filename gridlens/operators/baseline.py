@@ -320,8 +320,11 @@ def meter_event_performance(
 
     Totals add the 4-place slot values exactly (in decimal) and round to 3.
     """
+    # Added in the order of slots: a sum of doubles depends on its order, and a mean halfway between two figures rounds by it.
+    kw = F.array_sort(F.collect_list(F.when(F.col("reduction_kw").isNotNull(), F.struct("slot", "reduction_kw"))))
+    total_kw = F.reduce(kw, F.lit(0.0), lambda total, r: total + r["reduction_kw"])
     agg = reductions.groupBy(*ME).agg(
-        F.avg("reduction_kw").alias("mean_kw"),
+        F.when(F.count("reduction_kw") > 0, total_kw / F.count("reduction_kw")).alias("mean_kw"),
         F.max("reduction_kw").alias("max_kw"),
         F.sum(F.col("cbl_kwh").cast("decimal(38,4)")).alias("tc"),
         F.sum(F.col("actual_kwh").cast("decimal(38,4)")).alias("ta"),

@@ -141,3 +141,20 @@ def test_morning_factor_isnt_rounded(spark):
         "utility_account_id string, meter_id string, event_id long, slot string, window string, cbl_kwh double, actual_kwh double, baseline_source string",
     )
     assert baseline.morning_adjustment(slots).first().morning_adjustment_factor == pytest.approx(10 / 9, abs=1e-12)
+
+
+def test_mean_reduction_does_not_depend_on_row_order(spark):
+    kw = [0.1, 0.2, 0.3, 1e16, -1e16]  # made up so that every order has another sum
+    me = "utility_account_id string, meter_id string, event_id long"
+    key = ("1", "M", 1)
+    rows = [(*key, f"0{i}:00", 1.0, 1.0, 1.0, x) for i, x in enumerate(kw)]
+    schema = f"{me}, slot string, cbl_kwh double, actual_kwh double, reduction_kwh double, reduction_kw double"
+    bounds = spark.createDataFrame([(*key, EVENT_DAY)], f"{me}, event_date date")
+    slots = spark.createDataFrame([(*key, "history")], f"{me}, baseline_source string")
+    factors = spark.createDataFrame([(*key, 1.0)], f"{me}, morning_adjustment_factor double")
+    quality = baseline.baseline_quality(bounds, spark.createDataFrame([], f"{me}, event_total_kwh double, has_estimated boolean"))
+    found = [
+        baseline.meter_event_performance(spark.createDataFrame(given, schema).coalesce(1), bounds, slots, factors, quality).first().avg_kw_reduced
+        for given in (rows, rows[::-1])
+    ]
+    assert found[0] == found[1]
