@@ -8,7 +8,7 @@ qualifying day fall back to a flat baseline from the event day's pre-event load.
 
 How it runs at scale: every step works on all meter-events at once, never in a
 loop. History comes as one row per meter and day with an array of readings. It
-is joined once, on (account, meter, day), to the candidate days of each
+is joined once, by meter and day, to the candidate days of each
 meter-event, keeping only the event and morning slots; that joined set feeds
 both the day selection and the slot averages. Ranking within a meter-event
 touches at most 45 rows. All grouping keys contain the
@@ -110,7 +110,10 @@ def lookback_candidates(
     in_event = lambda r: F.array_contains("event_slots", r["slot"])
     in_morning = lambda r: F.array_contains("morning_slots", r["slot"])
     wanted = F.filter("readings", lambda r: in_event(r) | in_morning(r))
-    return days.join(history, ["utility_account_id", "meter_id", "read_date"]).select(
+    # History comes placed by meter and day. An equality of accounts would become a key of the join and move every reading again.
+    same_account = F.array_contains(F.array("history_account"), F.col("utility_account_id"))
+    of_meter = history.withColumnRenamed("utility_account_id", "history_account")
+    return days.join(of_meter, ["meter_id", "read_date"]).where(same_account).select(
         *ME,
         F.col("read_date").alias("lookback_date"),
         F.size("event_slots").alias("n_event_slots"),

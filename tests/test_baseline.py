@@ -9,6 +9,7 @@ first day, 1.1 on the second and so on up to 1.9.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -158,3 +159,17 @@ def test_mean_reduction_does_not_depend_on_row_order(spark):
         for given in (rows, rows[::-1])
     ]
     assert found[0] == found[1]
+
+
+def test_history_is_joined_where_merging_left_it(spark):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = _run(spark).candidates._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    moved = re.findall(r"Exchange hashpartitioning\(([^)]*)\), (\w+)", plan)
+    by_day = [how for keys, how in moved if re.search(r"meter_id#\d+L?, read_date#", keys)]
+    # The readings once, when copies are merged, and the candidate days once, to meet them.
+    assert sorted(how.split("_")[0] for how in by_day) == ["ENSURE", "REPARTITION"]
