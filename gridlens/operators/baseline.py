@@ -98,15 +98,14 @@ def lookback_candidates(
     an event day of any meter-event of the same account. ``history`` has one
     row per account, meter and day, as :func:`gridlens.operators.reads.daily_history` gives it.
     """
-    account_event_days = bounds.select("utility_account_id", F.col("event_date").alias("read_date")).distinct()
-    days = bounds.select(
+    account_event_days = bounds.groupBy("utility_account_id").agg(F.collect_set("event_date").alias("event_days"))
+    before_event = F.sequence(F.date_sub("event_date", window_days), F.date_sub("event_date", 1))
+    days = bounds.join(account_event_days, "utility_account_id").select(
         *ME,
         "event_slots",
         "morning_slots",
-        F.explode(
-            F.sequence(F.date_sub("event_date", window_days), F.date_sub("event_date", 1))
-        ).alias("read_date"),
-    ).join(account_event_days, ["utility_account_id", "read_date"], "left_anti")
+        F.explode(F.array_except(before_event, "event_days")).alias("read_date"),
+    )
     in_event = lambda r: F.array_contains("event_slots", r["slot"])
     in_morning = lambda r: F.array_contains("morning_slots", r["slot"])
     wanted = F.filter("readings", lambda r: in_event(r) | in_morning(r))
@@ -222,9 +221,11 @@ def slot_baseline(
     The baseline is the mean of history kWh at the slot over the top days, or
     the shoulder value when the meter-event has no top day.
     """
+    # An inner join, as days are unique: Spark would move a semi join below this selection, and shuffle whole readings for it.
+    loads = candidates.select(*ME, "lookback_date", F.col("readings.slot").alias("slot"), F.col("readings.usage_kwh").alias("usage_kwh"))
     hist_mean = (
-        candidates.join(top_days.select(*ME, "lookback_date"), [*ME, "lookback_date"], "left_semi")
-        .select(*ME, F.inline("readings"))
+        loads.join(top_days.select(*ME, "lookback_date"), [*ME, "lookback_date"])
+        .select(*ME, F.inline(F.arrays_zip("slot", "usage_kwh")))
         .groupBy(*ME, "slot")
         .agg(_exact_mean("usage_kwh").alias("hist_kwh"))
     )

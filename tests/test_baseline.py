@@ -173,3 +173,25 @@ def test_history_is_joined_where_merging_left_it(spark):
     by_day = [how for keys, how in moved if re.search(r"meter_id#\d+L?, read_date#", keys)]
     # The readings once, when copies are merged, and the candidate days once, to meet them.
     assert sorted(how.split("_")[0] for how in by_day) == ["ENSURE", "REPARTITION"]
+
+
+def test_shuffles_carry_only_what_baselines_need(spark, capsys):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        _run(spark).slots.explain("formatted")
+    finally:
+        spark.conf.set(limit, before)
+    moved = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\((.*?)\)?, \d+\)", capsys.readouterr().out)
+    assert moved
+    assert not any("readings#" in columns for columns, _ in moved)  # slots and loads go to the top days, flags don't
+    assert not any(re.fullmatch(r"utility_account_id#\d+L?, read_date#\d+", keys) for _, keys in moved)  # event days are left out before days are rows
+
+
+def test_a_present_utc_start_wins_between_copies(spark):
+    row = (ACCOUNT, "M", "2024-07-01 15:00:00")
+    copies = [(*row, utc, kwh, "A", "f.csv", dt.datetime(2024, 7, 2)) for utc, kwh in [(None, 9.0), ("2024-07-01 19:00:00", 1.0), ("2024-13-01 19:00:00", 8.0)]]
+    schema = "utility_account_id string, meter_id string, interval_start_local string, interval_start_utc string, usage_kwh double, data_quality_flag string, source_file string, received_at timestamp_ntz"
+    day = reads.daily_history(spark.createDataFrame(copies, schema)).first()
+    assert [(r.slot, r.usage_kwh) for r in day.readings] == [("15:00", 1.0)]
