@@ -20,6 +20,7 @@ import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from gridlens.llm.common import Scratch, fold, read
@@ -32,8 +33,6 @@ CONCENTRATION = 1.0
 CHUNK_TOKENS = 4_000_000
 # Tokens whose word pairs are seated in one task; contexts with more customers than that are dealt over several.
 SEATED_TOGETHER = 2_000_000
-# Words whose counts every task knows when it seats pairs. A rarer word hardly ever gets a second table in a context.
-MOST_FREQUENT = 250_000
 # Bits of a word's hash that tell the words of one context apart.
 WORD_BITS = (1 << 40) - 1
 
@@ -137,15 +136,20 @@ def rounded(values: np.ndarray) -> np.ndarray:
     return ((values.astype(np.float32).view(np.int32) + 0x800) & ~0xFFF).view(np.float32)
 
 
+def parts_of(totals: np.ndarray) -> np.ndarray:
+    """Over how many groups the pairs of contexts with so many customers are dealt."""
+    return 1 + totals // SEATED_TOGETHER
+
+
 class Frequent(NamedTuple):
-    """Training counts of the most frequent words by the sorted ``WORD_BITS`` of their hashes, and of all words together."""
+    """How frequent words are in training: counts by the sorted ``WORD_BITS`` of their hashes, and of all words together."""
 
     hashes: np.ndarray
     counts: np.ndarray
     total: int
 
     def count(self, words: np.ndarray) -> np.ndarray:
-        """The words' counts, 0 for rarer ones."""
+        """The words' counts, 0 for those that aren't listed."""
         if not len(self.hashes):
             return np.zeros(len(words), dtype=np.int64)
         words = words & WORD_BITS
@@ -154,34 +158,44 @@ class Frequent(NamedTuple):
 
     def parts(self, contexts: np.ndarray) -> np.ndarray:
         """Over how many groups the pairs of each context are dealt."""
-        return 1 + self.count(contexts) // SEATED_TOGETHER
+        return parts_of(self.count(contexts))
 
 
 class Pairs(NamedTuple):
-    """A chunk's distinct pairs of a word and the one before it, by group and context: numbers of both, hashes, training count; ``at`` has each token's pair."""
+    """A chunk's distinct pairs of a word and the one before it, by group and context: numbers of both and training count; ``at`` has each token's pair.
+
+    ``hashes`` and ``totals``, the counts in all training texts, are those of the chunk's words by their numbers.
+    """
 
     context: np.ndarray
     word: np.ndarray
-    context_hash: np.ndarray
-    word_hash: np.ndarray
     n: np.ndarray
     group: np.ndarray
     at: np.ndarray
-
-
-def pairs_of(chunk, frequent: Frequent) -> Pairs:
-    """Pairs of a row of ``chunk_documents``. The first word of a text comes after the end of another."""
-    numbers, hashes = unpacked(chunk.numbers, np.int32).astype(np.int64), hashes_of(list(map(bytes, chunk.words)))
-    codes, at = np.unique(np.roll(numbers, 1) * len(hashes) + numbers, return_inverse=True)
-    context, word = np.divmod(codes, len(hashes))
-    n = np.bincount(at[np.repeat(~np.asarray(chunk.held_out, dtype=bool), chunk.lengths)], minlength=len(codes))
-    groups = 1 + frequent.total // SEATED_TOGETHER
-    group = (hashes[context] + (hashes[word] & WORD_BITS) % frequent.parts(hashes)[context]) % groups
-    order = np.argsort(group, kind="stable")
+    hashes: np.ndarray
+    totals: np.ndarray
+
+
+def pairs_of(chunk, train_tokens: int) -> Pairs:
+    """Pairs of a row of ``chunk_documents`` with its ``word_totals``. The first word of a text comes after the end of another."""
+    numbers, hashes = unpacked(chunk.numbers, np.int32), hashes_of(list(map(bytes, chunk.words)))
+    totals = np.empty(len(hashes), dtype=np.int64)
+    totals[chunk.number] = chunk.total
+    # A chunk has millions of tokens, so numbers are kept in 32 bits and tables as few as can be.
+    codes = np.roll(numbers, 1).astype(np.int64)
+    codes *= len(hashes)
+    codes += numbers
+    codes, at = np.unique(codes, return_inverse=True)
+    at = at.astype(np.int32)
+    context, word = (x.astype(np.int32) for x in np.divmod(codes, len(hashes)))
+    n = np.bincount(at[np.repeat(~np.asarray(chunk.held_out, dtype=bool), chunk.lengths)], minlength=len(codes)).astype(np.int32)
+    del codes
+    groups = 1 + train_tokens // SEATED_TOGETHER
+    group = ((hashes[context] + (hashes[word] & WORD_BITS) % parts_of(totals)[context]) % groups).astype(np.int32)
+    order = np.argsort(group, kind="stable").astype(np.int32)
     place = np.empty_like(order)
-    place[order] = np.arange(len(order))
-    context, word = context[order], word[order]
-    return Pairs(context, word, hashes[context], hashes[word] & WORD_BITS, n[order], group[order], place[at])
+    place[order] = np.arange(len(order), dtype=np.int32)
+    return Pairs(context[order], word[order], n[order], group[order], place[at], hashes, totals)
 
 
 def seat_pairs(context: np.ndarray, word: np.ndarray, n: np.ndarray, frequent: Frequent, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, float]:
@@ -202,56 +216,63 @@ def seat_pairs(context: np.ndarray, word: np.ndarray, n: np.ndarray, frequent: F
     return customers[at], (averaged / np.maximum(1, customers))[at], discount
 
 
-def seat_contexts(chunks: DataFrame, frequent: Frequent, scratch: Scratch) -> DataFrame:
-    """What the contexts' restaurants say of each chunk.
+def seat_contexts(chunks: DataFrame, totals: DataFrame, train_tokens: int, scratch: Scratch) -> DataFrame:
+    """What the contexts' restaurants say of each chunk, given its ``word_totals``.
 
     ``own`` has, for each token, its customers in its context without their tables'
     discounts. ``tables`` and ``lost`` have, for each word of the chunk, its share of
     the tables that contexts have of it, and of the discounts in the word's own restaurant.
     """
-    shared = chunks.sparkSession.sparkContext.broadcast(frequent)
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for chunk in batch.itertuples(index=False):
-                pairs = pairs_of(chunk, shared.value)
-                groups, starts = np.unique(pairs.group, return_index=True)
-                for group, i, j in zip(groups, starts, [*starts[1:], len(pairs.group)]):
-                    context = pairs.context_hash[i:j]
-                    first = np.flatnonzero(np.diff(context, prepend=context[0] - 1))  # a context's pairs are together, so it is sent once
-                    yield pd.DataFrame({
-                        "group": [group], "chunk": [chunk.chunk], "context": [packed(context[first])], "words": [packed(np.diff(first, append=len(context)))],
-                        "word": [packed(pairs.word_hash[i:j])], "n": [packed(pairs.n[i:j])],
-                    })
+    # Chunks are large, so tasks take them one by one.
+    def deal(rows: pd.DataFrame) -> pd.DataFrame:
+        chunk, dealt = next(rows.itertuples(index=False)), []
+        pairs = pairs_of(chunk, train_tokens)
+        groups, starts = np.unique(pairs.group, return_index=True)
+        for group, i, j in zip(groups, starts, [*starts[1:], len(pairs.group)]):
+            context = pairs.context[i:j]
+            first = np.flatnonzero(np.diff(context, prepend=-1))  # a context's pairs are together, so it is sent once
+            word, at = np.unique(pairs.word[i:j], return_inverse=True)  # and so is a word of several contexts
+            dealt.append({
+                "group": group, "chunk": chunk.chunk, "context": packed(pairs.hashes[context[first]]), "words": packed(np.diff(first, append=len(context))),
+                "context_total": packed(pairs.totals[context[first]]), "word": packed(pairs.hashes[word] & WORD_BITS),
+                "word_total": packed(pairs.totals[word]), "at": packed(at), "n": packed(pairs.n[i:j].astype(np.int64)),
+            })
+        return pd.DataFrame(dealt)
 
     def seated(rows: pd.DataFrame) -> pd.DataFrame:
-        context, words, word, n = ([unpacked(x, np.int64) for x in rows[c]] for c in ("context", "words", "word", "n"))
-        ends = np.cumsum([len(x) for x in word])[:-1]
-        context = np.repeat(np.concatenate(context), np.concatenate(words))
-        customers, tables, discount = seat_pairs(context, np.concatenate(word), np.concatenate(n), shared.value, np.random.default_rng([11, int(rows["group"].iloc[0])]))
+        columns = ("context", "words", "context_total", "word", "word_total", "at", "n")
+        context, words, context_total, word, word_total, at, n = ([unpacked(x, np.int64) for x in rows[c]] for c in columns)
+        ends, context = np.cumsum([len(x) for x in n])[:-1], np.concatenate(context)
+        listed, first = np.unique(np.concatenate([context & WORD_BITS, *word]), return_index=True)
+        frequent = Frequent(listed, np.concatenate([*context_total, *word_total])[first], train_tokens)
+        context, word = np.repeat(context, np.concatenate(words)), np.concatenate([x[i] for x, i in zip(word, at)])
+        customers, tables, discount = seat_pairs(context, word, np.concatenate(n), frequent, np.random.default_rng([11, int(rows["group"].iloc[0])]))
         return pd.DataFrame({
             "group": rows["group"], "chunk": rows["chunk"], "customers": [packed(x) for x in np.split(customers, ends)],
             "tables": [packed(x) for x in np.split(tables.astype(np.float32), ends)], "discount": discount,
         })
 
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for chunk in batch.itertuples(index=False):
-                pairs, answers = pairs_of(chunk, shared.value), sorted(chunk.answers, key=lambda a: a["group"])
-                customers = np.concatenate([unpacked(a["customers"], np.int64) for a in answers])
-                each = [unpacked(a["tables"], np.float32).astype(np.float64) for a in answers]
-                tables, lost = np.concatenate(each), np.concatenate([x * a["discount"] for x, a in zip(each, answers)])
-                own = rounded(customers * (1 - lost))
-                yield pd.DataFrame({
-                    "chunk": [chunk.chunk], "own": [packed(own[pairs.at])], "tables": [np.bincount(pairs.word, pairs.n * tables, minlength=len(chunk.words))],
-                    "lost": [np.bincount(pairs.context, pairs.n * lost, minlength=len(chunk.words))],
-                })
+    def gather(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or answers.empty:
+            return pd.DataFrame({"chunk": [], "own": [], "tables": [], "lost": []})
+        chunk = next(rows.itertuples(index=False))
+        pairs = pairs_of(chunk, train_tokens)
+        own, tables, lost = (np.empty(len(pairs.n), dtype=x) for x in (np.float32, np.float32, np.float64))
+        start = 0
+        for a in answers.sort_values("group").itertuples(index=False):
+            customers, shares = unpacked(a.customers, np.int64), unpacked(a.tables, np.float32).astype(np.float64)
+            at = slice(start, start := start + len(customers))
+            tables[at], lost[at], own[at] = shares, shares * a.discount, rounded(customers * (1 - shares * a.discount))
+        return pd.DataFrame({
+            "chunk": [chunk.chunk], "own": [packed(own[pairs.at])], "tables": [np.bincount(pairs.word, pairs.n * tables, minlength=len(chunk.words))],
+            "lost": [np.bincount(pairs.context, pairs.n * lost, minlength=len(chunk.words))],
+        })
 
-    given = chunks.select("chunk", "held_out", "lengths", "numbers", "words")
-    dealt = given.mapInPandas(deal, "group long, chunk long, context binary, words binary, word binary, n binary")
+    given = chunks.select("chunk", "held_out", "lengths", "numbers", "words").join(totals.select("chunk", "number", "total").hint("merge"), "chunk").groupBy("chunk")
+    dealt = given.applyInPandas(deal, "group long, chunk long, context binary, words binary, context_total binary, word binary, word_total binary, at binary, n binary")
     answers = scratch.write(dealt.groupBy("group").applyInPandas(seated, "group long, chunk long, customers binary, tables binary, discount double"), "pairs")
-    answers = answers.groupBy("chunk").agg(F.collect_list(F.struct("group", "customers", "tables", "discount")).alias("answers"))
-    contexts = scratch.write(given.join(answers.hint("merge"), "chunk").mapInPandas(gather, "chunk long, own binary, tables array<double>, lost array<double>"), "contexts")
+    contexts = scratch.write(given.cogroup(answers.groupBy("chunk")).applyInPandas(gather, "chunk long, own binary, tables array<double>, lost array<double>"), "contexts")
     scratch.drop("pairs")
     return contexts
 
@@ -291,6 +312,21 @@ def chunk_documents(texts: DataFrame) -> DataFrame:
     )
 
 
+def word_totals(chunks: DataFrame) -> DataFrame:
+    """Training counts over all chunks: each chunk has, for the ``number`` of each of its words, the ``total``.
+
+    ``tokens`` are those of the chunk's own training texts, ``kinds`` the words of
+    training that no chunk with a smaller number has.
+    """
+    each = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "w")).select("chunk", "number", "w.words", F.col("w.counts").alias("n"))
+    same = W.partitionBy("words")
+    each = each.select("chunk", "number", "n", F.sum("n").over(same).alias("total"), F.min("chunk").over(same).alias("first"))
+    found = each.groupBy("chunk").agg(
+        F.collect_list(F.struct("number", "total")).alias("t"), F.sum("n").alias("tokens"), F.count_if((F.col("first") == F.col("chunk")) & (F.col("total") > 0)).alias("kinds"),
+    )
+    return found.select("chunk", F.col("t.number").alias("number"), F.col("t.total").alias("total"), "tokens", "kinds")
+
+
 def _spelled(words: DataFrame, tables: str) -> tuple[np.ndarray, np.ndarray]:
     """Counts of three-byte sequences over the tables' words. There can't be more than 2**24 of them, whatever the corpus."""
 
@@ -301,8 +337,8 @@ def _spelled(words: DataFrame, tables: str) -> tuple[np.ndarray, np.ndarray]:
             weights = np.repeat(batch[tables].to_numpy(dtype=np.float64), np.diff(ends, prepend=0))
             yield pd.DataFrame({"gram": found, "n": np.bincount(at, weights)})
 
-    found = words.where("c > 0").select("word", tables).mapInPandas(count, "gram long, n double").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    found = found.sort_values("gram")
+    found = words.where("c > 0").select("word", tables).mapInPandas(count, "gram long, n double").groupBy("gram").agg(F.sum("n").alias("n"))
+    found = found.toArrow().to_pandas().sort_values("gram")  # as Arrow, since the driver would need several times the memory for rows
     return found["gram"].to_numpy(dtype=np.int64), found["n"].to_numpy(dtype=np.int64)
 
 
@@ -351,14 +387,10 @@ def score_texts(documents: DataFrame) -> DataFrame:
     scratch = Scratch(documents.sparkSession, "pitman-yor")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), (fold(F.col("doc_id")) == HELD_OUT_FOLD).alias("held_out"), "text")
     chunks = scratch.write(chunk_documents(texts), "chunks")
-    words = chunks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy("w.words").agg(F.sum("w.counts").alias("n")).toDF("word", "n")
-    words = scratch.write(words.where("n > 0"), "counts")
-    train_tokens, seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    often = words.orderBy(F.desc("n"), "word").limit(MOST_FREQUENT).toPandas()
-    scratch.drop("counts")
-    hashes = hashes_of(list(map(bytes, often["word"]))) & WORD_BITS
-    order = np.argsort(hashes)
-    contexts = seat_contexts(chunks, Frequent(hashes[order], often["n"].to_numpy(dtype=np.int64)[order], train_tokens), scratch)
+    totals = scratch.write(word_totals(chunks), "totals")
+    train_tokens, seen = totals.agg(*[F.coalesce(F.sum(x), F.lit(0)) for x in ("tokens", "kinds")]).first()
+    contexts = seat_contexts(chunks, totals, train_tokens, scratch)
+    scratch.drop("totals")
 
     listed = chunks.select("chunk", "words", "counts").join(contexts.select("chunk", "tables", "lost").hint("merge"), "chunk")
     listed = listed.select("chunk", F.posexplode(F.arrays_zip("words", "counts", "tables", "lost")).alias("number", "w"))

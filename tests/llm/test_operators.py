@@ -228,6 +228,18 @@ def test_language_model_knows_which_word_follows(spark):
     assert scores[0] < scores[1] - 10
 
 
+def test_rare_words_keep_their_counts_among_very_many(spark):
+    # Words made up for the test: 260,000 of them, each twice, in several documents.
+    words = [f"w{i}" for i in range(260_000)]
+    ids = [r.id for r in spark.range(60).where(pitman_yor.fold(F.col("id")) != pitman_yor.HELD_OUT_FOLD).limit(4).collect()]
+    texts = [(doc_id, " ".join(words[k % 2 :: 2])) for k, doc_id in enumerate(ids)]
+    texts = spark.createDataFrame(texts, "doc_id long, text string").repartition(3).withColumn("held_out", F.lit(False))
+    totals = pitman_yor.word_totals(pitman_yor.chunk_documents(texts).localCheckpoint())
+    found = totals.select(F.explode("total").alias("total")).groupBy("total").count().where("total <> 4").collect()
+    assert [r.total for r in found] == [2]
+    assert totals.agg(F.sum("tokens"), F.sum("kinds")).first() == (520_004, 260_001)
+
+
 def test_pairs_given_several_times_are_seated_together():
     draw = np.random.default_rng(1)
     context, word, n = draw.integers(0, 5, 4000), draw.integers(0, 300, 4000), draw.integers(0, 3, 4000)
