@@ -47,26 +47,15 @@ CROWD = 32
 KEYS_BEFORE = 4
 # Texts to read again are marked in a table of fixed size, by a hash of their id; others with the same mark do no harm.
 MARKS = 1 << 23
-_WORDS_KEPT = 1_000_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], dtype=np.uint64)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, computed once per word."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > _WORDS_KEPT:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingles(text: str | None, hashes: WordHashes) -> np.ndarray:
+def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of the text's shingles; fewer words than one shingle has count as one together."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.zeros(0, dtype=np.int64)
-    codes = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
     width = min(SHINGLE_WORDS, len(codes))
     windows = len(codes) - width + 1
     mixed = np.full(windows, width, dtype=np.uint64)
@@ -111,25 +100,29 @@ def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, sets, held = WordHashes(), [], 0
+        sets, held = [], 0
 
         def report() -> pd.DataFrame:
-            found, n = np.unique(np.concatenate(sets), return_counts=True)
-            often = n >= max(2, FREQUENT_SHARE * len(sets))
-            return pd.DataFrame({"token": found[often], "n": n[often]})
+            least = max(2, FREQUENT_SHARE * len(sets))
+            tokens = np.concatenate(sets)
+            sets.clear()
+            tokens.sort()
+            starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])) if len(tokens) else np.zeros(0, dtype=np.int64)
+            n = np.diff(starts, append=len(tokens))
+            return pd.DataFrame({"token": tokens[starts[n >= least]], "n": n[n >= least]})
 
         for batch in batches:
             for text in batch["text"]:
-                sets.append(shingles(text, hashes))
+                sets.append(shingles(text))
                 held += len(sets[-1])
                 if held > _COUNTED:
                     yield report()
-                    sets, held = [], 0
+                    held = 0
         if sets:
             yield report()
 
     counted = texts.select("text").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    found = counted.orderBy(F.desc("n"), "token").limit(MOST_FREQUENT).toPandas().sort_values("token")
+    found = counted.orderBy(F.desc("n"), "token").limit(MOST_FREQUENT).toArrow().to_pandas().sort_values("token")  # for rows, the driver would take the first of every task
     order = np.lexsort((found["token"], found["n"]))
     rank = np.empty(len(found), dtype=np.int64)
     rank[order] = np.arange(len(found))
@@ -152,10 +145,9 @@ def index_documents(texts: DataFrame) -> DataFrame:
     shared = context.broadcast(frequent_shingles(texts))
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         frequent, rank = shared.value
         for batch in batches:
-            sets = [shingles(t, hashes) for t in batch["text"]]
+            sets = [shingles(t) for t in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "text_key": batch["text_key"], "n": [len(s) for s in sets], "node": [_set_key(s) for s in sets],
                 "keys": [index_keys(s, frequent, rank) for s in sets],
@@ -182,9 +174,9 @@ def sets_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, marked = WordHashes(), np.unpackbits(shared.value).astype(bool)
+        marked = np.unpackbits(shared.value).astype(bool)
         for batch in batches:
-            sets = [shingles(t, hashes) for t in batch["text"][marked[batch["mark"].to_numpy(dtype=np.int64)]]]
+            sets = [shingles(t) for t in batch["text"][marked[batch["mark"].to_numpy(dtype=np.int64)]]]
             if sets:  # Arrow takes an empty column for one of numbers
                 yield pd.DataFrame({"node": [_set_key(s) for s in sets], "tokens": sets})
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -81,6 +82,15 @@ def test_short_texts_link_with_one_more_word(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5}
 
 
+def test_shingling_keeps_no_words_in_memory():
+    tracemalloc.start()
+    for i in range(10):
+        jaccard.shingles(" ".join(f"w{i}-{j}" for j in range(10_000)))  # words made up for the test
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 1_000_000
+
+
 def test_crowds_of_near_copies_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "CROWD", 4)
     draw = random.Random(9)
